@@ -335,3 +335,54 @@ def check_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failed_load_leftovers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.failed_load_leftovers(_raw(spark, tables_dir), _ledger(spark, tables_dir))
+
+
+# --- incremental refreshes -------------------------------------------------------------------
+
+
+def refresh_staged_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage loads up to the mark, then refresh once: stage what came later and merge it by id."""
+    from tripgrid.plans.refresh import refresh_staged
+
+    raw = _raw(spark, tables_dir)
+    root = fresh_dir(spark, "staged-refresh")
+    stage_trips(raw.where(F.col("ingested_at") <= F.lit(REFRESH_MARK))).write.parquet(f"{root}/v0")
+    current = refresh_staged(spark, raw, f"{root}/v0", f"{root}/v1")
+    return spark.read.parquet(current).select(
+        "id", "ingestion_id", "region", "trip_datetime", "datasource", "ingested_at", "origin_grid",
+        "destination_grid", "time_bucket", "week_start",
+    )
+
+
+def _refresh_partials_twice(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    from tripgrid.plans.refresh import refresh_partials
+
+    staged = _staged(spark, tables_dir)
+    path = fresh_dir(spark, f"{kind}-partials")
+    first = staged.where(F.col("ingested_at").isNotNull() & (F.col("ingested_at") <= F.lit(REFRESH_MARK)))
+    refresh_partials(spark, first, path, kind)
+    refresh_partials(spark, staged, path, kind)
+    return spark.read.parquet(path).drop("batch")
+
+
+def refresh_trip_group_partials_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _refresh_partials_twice(spark, tables_dir, "groups")
+
+
+def refresh_weekly_partials_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _refresh_partials_twice(spark, tables_dir, "weekly")
+
+
+def backfill_partials_by_ingestion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tripgrid.plans.refresh import backfill_partials
+
+    path = fresh_dir(spark, "backfill-partials")
+    backfill_partials(spark, _staged(spark, tables_dir), path, "groups")
+    return spark.read.parquet(path).drop("batch")
+
+
+def duplicate_landed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tripgrid.sources.landing import duplicate_landed_files
+
+    configure(spark)
+    return duplicate_landed_files(load_table(spark, tables_dir, "landed_files"), load_table(spark, tables_dir, "landed_lines"))
