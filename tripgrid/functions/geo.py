@@ -32,15 +32,37 @@ def _cell_index(units: Column, bits: int, span_power_of_two: int) -> Column:
     return F.least(quotient, F.lit((1 << bits) - 1))
 
 
-def geohash(lon, lat, precision: int = 5) -> Column:
-    """Standard geohash of a point given as 8-decimal longitude and latitude.
+def _symbol_table(lon_bits: int, lat_bits: int, lon_first: bool) -> str:
+    """Geohash symbols for every (lon chunk, lat chunk) pair of one 5-bit group.
 
-    Longitude gets ceil(5p/2) bits and latitude floor(5p/2); each index is
-    min(floor((v + offset) / span * 2**bits), 2**bits - 1) evaluated exactly on the
-    decimal value, so a point on a cell edge belongs to the upper cell. Bits are
-    interleaved from the top, longitude first, five bits per symbol. Points off the
-    globe (|lat| > 90 or |lon| > 180) get NULL.
+    Entry ``lon_chunk * 2**lat_bits + lat_chunk`` is the symbol whose five bits
+    alternate between the two chunks, starting with longitude when ``lon_first``.
     """
+    symbols = []
+    for lon_chunk in range(1 << lon_bits):
+        for lat_chunk in range(1 << lat_bits):
+            value, li, ai, take_lon = 0, lon_bits, lat_bits, lon_first
+            for _ in range(5):
+                if take_lon:
+                    li -= 1
+                    bit = (lon_chunk >> li) & 1
+                else:
+                    ai -= 1
+                    bit = (lat_chunk >> ai) & 1
+                value = (value << 1) | bit
+                take_lon = not take_lon
+            symbols.append(GEOHASH_BASE32[value])
+    return "".join(symbols)
+
+
+# Symbol tables of the two kinds of 5-bit group: longitude-first groups carry three
+# longitude and two latitude bits, latitude-first groups two and three.
+_LON_FIRST_SYMBOLS = _symbol_table(3, 2, True)
+_LAT_FIRST_SYMBOLS = _symbol_table(2, 3, False)
+
+
+def cell_indices(lon, lat, precision: int = 5) -> tuple[Column, Column]:
+    """Integer cell indices (x, y) of 8-decimal (lon, lat) at the given geohash precision."""
     if not 1 <= precision <= 12:
         raise ValueError("geohash precision must be between 1 and 12")
     lon_c = _col(lon).cast("decimal(20,8)")
@@ -50,23 +72,44 @@ def geohash(lon, lat, precision: int = 5) -> Column:
     # Offsets shift the ranges to [0, 360] and [0, 180]; units are 1e-8 degree.
     lon_units = ((lon_c + F.lit(180)) * F.lit(100000000)).cast("long")
     lat_units = ((lat_c + F.lit(90)) * F.lit(100000000)).cast("long")
-    x = _cell_index(lon_units, lon_bits, 11)
-    y = _cell_index(lat_units, lat_bits, 10)
+    return _cell_index(lon_units, lon_bits, 11), _cell_index(lat_units, lat_bits, 10)
+
 
+def geohash_from_indices(x, y, precision: int = 5) -> Column:
+    """The geohash text of integer cell indices: bits interleaved from the top,
+    longitude first, five bits per symbol."""
+    x, y = _col(x), _col(y)
+    lon_bits = (5 * precision + 1) // 2
+    lat_bits = (5 * precision) // 2
     symbols = []
     for i in range(precision):
-        value = None
-        for j in range(5):
-            k = 5 * i + j
-            if k % 2 == 0:
-                bit = F.shiftright(x, lon_bits - 1 - k // 2).bitwiseAND(F.lit(1))
-            else:
-                bit = F.shiftright(y, lat_bits - 1 - k // 2).bitwiseAND(F.lit(1))
-            term = F.shiftleft(bit, 4 - j)
-            value = term if value is None else value.bitwiseOR(term)
-        symbols.append(F.lit(GEOHASH_BASE32).substr(value.cast("int") + 1, F.lit(1)))
-    on_globe = lat_c.between(-90, 90) & lon_c.between(-180, 180)
-    return F.when(on_globe, F.concat(*symbols))
+        lon_used, lat_used = (5 * i + 1) // 2, (5 * i) // 2
+        lon_first = (5 * i) % 2 == 0
+        n_lon, n_lat = (3, 2) if lon_first else (2, 3)
+        lon_chunk = F.shiftright(x, lon_bits - lon_used - n_lon).bitwiseAND(F.lit((1 << n_lon) - 1))
+        lat_chunk = F.shiftright(y, lat_bits - lat_used - n_lat).bitwiseAND(F.lit((1 << n_lat) - 1))
+        index = lon_chunk * F.lit(1 << n_lat) + lat_chunk
+        table = _LON_FIRST_SYMBOLS if lon_first else _LAT_FIRST_SYMBOLS
+        symbols.append(F.lit(table).substr(index.cast("int") + 1, F.lit(1)))
+    return F.concat(*symbols)
+
+
+def on_globe(lon, lat) -> Column:
+    """Latitude within [-90, 90] and longitude within [-180, 180]."""
+    return _col(lat).between(-90, 90) & _col(lon).between(-180, 180)
+
+
+def geohash(lon, lat, precision: int = 5) -> Column:
+    """Standard geohash of a point given as 8-decimal longitude and latitude.
+
+    Longitude gets ceil(5p/2) bits and latitude floor(5p/2); each index is
+    min(floor((v + offset) / span * 2**bits), 2**bits - 1) evaluated exactly on the
+    decimal value, so a point on a cell edge belongs to the upper cell. Bits are
+    interleaved from the top, longitude first, five bits per symbol. Points off the
+    globe (|lat| > 90 or |lon| > 180) get NULL.
+    """
+    x, y = cell_indices(lon, lat, precision)
+    return F.when(on_globe(lon, lat), geohash_from_indices(x, y, precision))
 
 
 def parse_point_text(text) -> tuple[Column, Column]:

@@ -6,8 +6,10 @@ All projections are narrow (no shuffle) and run unchanged on a stream of raw row
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripgrid import functions as TF
+from tripgrid.functions.geo import cell_indices, geohash_from_indices, on_globe
 from tripgrid.schemas import RAW_COLUMNS, STAGED_COLUMNS
 
 
@@ -22,13 +24,25 @@ def with_geometry(df: DataFrame) -> DataFrame:
 
 
 def with_grids(df: DataFrame, precision: int = 5) -> DataFrame:
-    """Add origin_grid and destination_grid: geohash cells of the stored 8-decimal points."""
-    return df.withColumns(
+    """Add origin_grid and destination_grid: geohash cells of the stored 8-decimal points.
+
+    The integer cell indices are projected first and the symbols built from them,
+    so each index is computed once per row.
+    """
+    ox, oy = cell_indices("origin_lon", "origin_lat", precision)
+    dx, dy = cell_indices("destination_lon", "destination_lat", precision)
+    indexed = df.withColumns({"_grid_ox": ox, "_grid_oy": oy, "_grid_dx": dx, "_grid_dy": dy})
+    return indexed.withColumns(
         {
-            "origin_grid": TF.geohash("origin_lon", "origin_lat", precision),
-            "destination_grid": TF.geohash("destination_lon", "destination_lat", precision),
+            "origin_grid": F.when(
+                on_globe("origin_lon", "origin_lat"), geohash_from_indices("_grid_ox", "_grid_oy", precision)
+            ),
+            "destination_grid": F.when(
+                on_globe("destination_lon", "destination_lat"),
+                geohash_from_indices("_grid_dx", "_grid_dy", precision),
+            ),
         }
-    )
+    ).drop("_grid_ox", "_grid_oy", "_grid_dx", "_grid_dy")
 
 
 def with_time_bucket(df: DataFrame) -> DataFrame:
