@@ -55,10 +55,16 @@ def scan_landing(
     listed = files.dropDuplicates(["file_path"])
     paths = sorted(r["file_path"] for r in listed.select("file_path").collect())
     work_dir = work_dir or fresh_dir(spark, "landing-scan")
-    records_path = f"{work_dir}/records"
-    landing.number_records(landing.read_landed_records(spark, root, paths, width)).write.mode("overwrite").parquet(
-        records_path
-    )
+    while True:
+        records_path = f"{work_dir}/records-w{width}"
+        scanned = landing.read_landed_records(spark, root, paths, width)
+        landing.number_records(scanned).write.mode("overwrite").parquet(records_path)
+        # A header filling every cell read may have more names: read again, wider.
+        written = spark.read.parquet(records_path)
+        truncated = written.where((F.col("record_no") == 0) & F.get("cells", width - 1).isNotNull())
+        if truncated.isEmpty():
+            break
+        width *= 4
     records = spark.read.parquet(records_path)
     audit = landing.header_audit(listed, records)
     bound = landing.bind_by_header(records, audit)

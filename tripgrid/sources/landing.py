@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 
 from tripgrid.schemas import REQUIRED_CSV_COLUMNS
 
-# Cells read per physical record; later cells of a row are ignored, and a required
-# header name beyond this position would be reported as missing.
-DEFAULT_WIDTH = 64
+# Cells read per physical record at first; later cells of a row are ignored. A scan
+# whose header rows fill every cell is repeated with more cells (see plans.landing).
+DEFAULT_WIDTH = 16
 
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
 
