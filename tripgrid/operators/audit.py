@@ -8,10 +8,11 @@ aggregation and gives the same rows either way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions import channel_ingestion_id
+from tripgrid.operators.ordering import positions_within
 from tripgrid.schemas import EVENT_LOG_COLUMNS, LEDGER_COLUMNS, TERMINAL_STATUSES
 
 FINALIZE_STEP = "finalize_ingestion_status"
@@ -153,7 +154,8 @@ def events_until_terminal(messages: DataFrame) -> DataFrame:
 
     Payloads that are not JSON objects are relayed and do not end the feed. The cut
     is found per channel by an aggregate and applied by a join; positions are
-    numbered per channel.
+    numbered per channel by a range-partitioned ranking, so a busy channel is split
+    across tasks.
     """
     typed = decode_status_messages(messages.dropDuplicates(["msg_id"]), keep=("channel", "payload")).select(
         channel_ingestion_id("channel").alias("ingestion_id"), "msg_id", "received_at", "payload", "status", "decoded"
@@ -164,10 +166,7 @@ def events_until_terminal(messages: DataFrame) -> DataFrame:
         .groupBy("ingestion_id")
         .agg(F.min(arrival).alias("cut"))
     )
-    numbered = typed.withColumn(
-        "position",
-        F.row_number().over(Window.partitionBy("ingestion_id").orderBy("received_at", "msg_id")).cast("long"),
-    )
+    numbered = positions_within(typed, ["ingestion_id"], ["received_at", "msg_id"])
     kept = numbered.join(cuts, on="ingestion_id", how="left").where(
         F.col("cut").isNull() | (arrival <= F.col("cut"))
     )

@@ -290,19 +290,20 @@ def _box_weekly_averages(boxes: DataFrame, trips: DataFrame) -> DataFrame:
     cells = proper.withColumn("cell_lon", F.explode(cell_range("lo_lon", "hi_lon", 1000))).withColumn(
         "cell_lat", F.explode(cell_range("lo_lat", "hi_lat", 100))
     )
-    located = trips.select(
+    # Trips collapse to counts per (point, week) first: reloaded copies share a point.
+    located = trips.groupBy(
+        F.floor(F.col("origin_lon") / cell).cast("long").alias("cell_lon"),
+        F.floor(F.col("origin_lat") / cell).cast("long").alias("cell_lat"),
         "origin_lon",
         "origin_lat",
         week_start("trip_datetime").alias("week_start"),
-        F.floor(F.col("origin_lon") / cell).cast("long").alias("cell_lon"),
-        F.floor(F.col("origin_lat") / cell).cast("long").alias("cell_lat"),
-    )
+    ).agg(F.count(F.lit(1)).alias("trips_here"))
     box_keys = ["lo_lon_d", "hi_lon_d", "lo_lat_d", "hi_lat_d"]
     matched = located.join(cells, on=["cell_lon", "cell_lat"]).where(
         F.col("origin_lon").between(F.col("lo_lon"), F.col("hi_lon"))
         & F.col("origin_lat").between(F.col("lo_lat"), F.col("hi_lat"))
     )
-    weekly = matched.groupBy(*box_keys, "week_start").agg(F.count(F.lit(1)).alias("n"))
+    weekly = matched.groupBy(*box_keys, "week_start").agg(F.sum("trips_here").alias("n"))
     per_box = weekly.groupBy(*box_keys).agg(mean_rounded_2dp(F.sum("n"), F.count(F.lit(1))).alias("box_average"))
     return boxes.select(*box_keys).join(per_box, on=box_keys, how="left").select(
         *box_keys, F.coalesce("box_average", F.lit(0).cast("decimal(10,2)")).alias("box_average")

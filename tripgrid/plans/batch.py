@@ -69,7 +69,7 @@ def stage_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = _staged(spark, tables_dir)
     root = fresh_dir(spark, "staged")
     (
-        staged.repartition("ingestion_id")
+        staged.hint("rebalance", "ingestion_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingestion_id")

@@ -26,15 +26,17 @@ def write_raw(df: DataFrame, root: str, files_per_month: int = 1) -> None:
     The table is partitioned by ingestion_id, then trip_month, so a retry of one
     ingestion overwrites exactly its own partitions (dynamic partition overwrite)
     and trip-time filters prune whole months. Rows are clustered by month before
-    writing so each task writes few files; ``files_per_month`` salts large loads
-    across several files per month.
+    writing so each task writes few files (adaptive execution splits a hot month);
+    ``files_per_month`` instead fixes the number of files per month by a salt.
     """
     out = df.select(*RAW_COLUMNS).withColumn("trip_month", trip_month())
     if files_per_month > 1:
         salt = F.pmod(F.xxhash64("id"), F.lit(files_per_month))
         out = out.repartition("ingestion_id", "trip_month", salt)
     else:
-        out = out.repartition("ingestion_id", "trip_month")
+        # Rebalance: adaptive execution splits a hot (ingestion, month) into several
+        # tasks and merges small ones, instead of one task per partition value.
+        out = out.hint("rebalance", "ingestion_id", "trip_month")
     (
         out.sortWithinPartitions("ingestion_id", "trip_month", "trip_datetime")
         .write.mode("overwrite")
