@@ -237,18 +237,20 @@ HAVING count(*) >= 2"""
 # --- status messages -----------------------------------------------------------------------
 
 CHANNEL_ID = "regexp_extract(channel, '^ingestion:(.*):events$', 1)"
-_IS_OBJECT = "(json_valid(payload) AND json_type(payload) = 'OBJECT')"
+_IS_OBJECT = "(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)"
 
 
 def _json_text(field: str) -> str:
-    return f"CASE WHEN {_IS_OBJECT} AND json_type(payload, '$.{field}') = 'VARCHAR' THEN json_extract_string(payload, '$.{field}') END"
+    typed = f"CASE WHEN json_type(payload, '$.{field}') = 'VARCHAR' THEN json_extract_string(payload, '$.{field}') END"
+    return f"(CASE WHEN {_IS_OBJECT} THEN {typed} END)"
 
 
 def _json_int(field: str) -> str:
-    return (
-        f"CASE WHEN {_IS_OBJECT} AND json_type(payload, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+    typed = (
+        f"CASE WHEN json_type(payload, '$.{field}') IN ('BIGINT', 'UBIGINT') "
         f"THEN TRY_CAST(json_extract(payload, '$.{field}') AS BIGINT) END"
     )
+    return f"(CASE WHEN {_IS_OBJECT} THEN {typed} END)"
 
 
 EVENT_LOG = f"""(SELECT msg_id,
@@ -294,7 +296,7 @@ INGESTION_STATUS_SQL = f"""SELECT * FROM {LEDGER} l WHERE l.id = (SELECT ingesti
   ORDER BY requested_at DESC, ingestion_id DESC LIMIT 1)"""
 
 INGESTION_DURATIONS_SQL = f"""SELECT id AS ingestion_id, status, started_at, finished_at,
-  epoch_us(finished_at) / 1e6 - epoch_us(started_at) / 1e6 AS seconds, rows_loaded
+  (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS seconds, rows_loaded
 FROM {LEDGER} WHERE status IN ('completed', 'failed') AND started_at IS NOT NULL AND finished_at IS NOT NULL"""
 
 UNFINISHED_INGESTIONS_SQL = f"""SELECT l.id AS ingestion_id, l.file_path, l.status,
@@ -305,7 +307,7 @@ FROM {LEDGER} l WHERE l.status IN ('pending', 'running')"""
 
 EVENTS_UNTIL_TERMINAL_SQL = f"""WITH m AS (SELECT DISTINCT ON (msg_id) {CHANNEL_ID} AS ingestion_id, msg_id,
     timezone('UTC', received_at) AS received_at, payload,
-    coalesce({_IS_OBJECT} AND {_json_text('status')} IN ('completed', 'failed'), false) AS terminal
+    coalesce({_json_text('status')} IN ('completed', 'failed'), false) AS terminal
   FROM status_messages),
 n AS (SELECT *, row_number() OVER (PARTITION BY ingestion_id ORDER BY received_at, msg_id) AS position,
     coalesce(sum(CASE WHEN terminal THEN 1 ELSE 0 END) OVER (PARTITION BY ingestion_id ORDER BY received_at, msg_id
@@ -323,7 +325,7 @@ FROM status_messages WHERE {CHANNEL_ID} NOT IN (SELECT ingestion_id FROM ingesti
 GROUP BY 1"""
 
 _STARTED = f"""(SELECT DISTINCT {CHANNEL_ID} AS ingestion_id FROM status_messages
-  WHERE {_IS_OBJECT} AND {_json_text('status')} IS NOT NULL AND {_json_text('status')} <> 'pending')"""
+  WHERE {_json_text('status')} IS NOT NULL AND {_json_text('status')} <> 'pending')"""
 
 MISSING_FILE_REQUESTS_SQL = f"""SELECT ingestion_id, file_path, timezone('UTC', requested_at) AS requested_at
 FROM ingestion_requests
