@@ -65,13 +65,13 @@ def cell_indices(lon, lat, precision: int = 5) -> tuple[Column, Column]:
     """Integer cell indices (x, y) of 8-decimal (lon, lat) at the given geohash precision."""
     if not 1 <= precision <= 12:
         raise ValueError("geohash precision must be between 1 and 12")
-    lon_c = _col(lon).cast("decimal(20,8)")
-    lat_c = _col(lat).cast("decimal(20,8)")
     lon_bits = (5 * precision + 1) // 2
     lat_bits = (5 * precision) // 2
-    # Offsets shift the ranges to [0, 360] and [0, 180]; units are 1e-8 degree.
-    lon_units = ((lon_c + F.lit(180)) * F.lit(100000000)).cast("long")
-    lat_units = ((lat_c + F.lit(90)) * F.lit(100000000)).cast("long")
+    # Offsets shift the ranges to [0, 360] and [0, 180]; units are 1e-8 degree. The
+    # values have 8 decimals, so the scaled double lies within 1e-4 of an integer
+    # and rounding recovers the exact unit count without wide-decimal arithmetic.
+    lon_units = F.floor((_col(lon).cast("double") + F.lit(180.0)) * F.lit(1e8) + F.lit(0.5))
+    lat_units = F.floor((_col(lat).cast("double") + F.lit(90.0)) * F.lit(1e8) + F.lit(0.5))
     return _cell_index(lon_units, lon_bits, 11), _cell_index(lat_units, lat_bits, 10)
 
 

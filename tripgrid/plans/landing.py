@@ -58,7 +58,7 @@ def scan_landing(
     while True:
         records_path = f"{work_dir}/records-w{width}"
         scanned = landing.read_landed_records(spark, root, paths, width)
-        landing.number_records(scanned).write.mode("overwrite").parquet(records_path)
+        landing.number_records(scanned).write.parquet(records_path)
         # A header filling every cell read may have more names: read again, wider.
         written = spark.read.parquet(records_path)
         truncated = written.where((F.col("record_no") == 0) & F.get("cells", width - 1).isNotNull())
@@ -103,16 +103,16 @@ def coerce_types(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     return ingest.coerce_types(read_trips_csv(spark, root, files))
 
 
-def split_rejects(spark: SparkSession, root: str, files: DataFrame, out_dir: str | None = None):
+def split_rejects(spark: SparkSession, root: str, files: DataFrame):
     """Quarantine: write accepted and rejected records of passing files to separate
     tables from one classified pass; returns (accepted, rejected) read back."""
     scan = scan_landing(spark, root, files)
-    out_dir = out_dir or fresh_dir(spark, "split")
+    out_dir = fresh_dir(spark, "split")
     classified_path = f"{out_dir}/classified"
-    scan.classified().write.mode("overwrite").parquet(classified_path)
+    scan.classified().write.parquet(classified_path)
     accepted, rejected = ingest.split_rejects(spark.read.parquet(classified_path))
-    accepted.write.mode("overwrite").parquet(f"{out_dir}/accepted")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    accepted.write.parquet(f"{out_dir}/accepted")
+    rejected.write.parquet(f"{out_dir}/rejected")
     return spark.read.parquet(f"{out_dir}/accepted"), spark.read.parquet(f"{out_dir}/rejected")
 
 
