@@ -142,3 +142,12 @@ def test_classify_precedence_on_made_up_rows(spark):
                                      "destination_coord string, datetime string, datasource string")
     got = [r.reject_reason for r in ingest.classify(df).orderBy("record_no").collect()]
     assert got == ["missing_field", "bad_datetime"]
+
+
+def test_split_files_number_records_like_whole_files(spark, landing):
+    root, files = landing
+    whole = jobs.scan_landing(spark, root, files).records
+    split = jobs.scan_landing(spark, root, files.where(~F.col("file_path").isin("a/clean.csv")), multi_line=False).records
+    key = ["file_path", "record_no"]
+    want = {tuple(r) for r in whole.where(F.col("file_path") != "a/clean.csv").select(*key).collect()}
+    assert {tuple(r) for r in split.select(*key).collect()} == want

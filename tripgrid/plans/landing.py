@@ -49,16 +49,22 @@ def scan_landing(
     files: DataFrame,
     work_dir: str | None = None,
     width: int = landing.DEFAULT_WIDTH,
+    multi_line: bool = True,
 ) -> LandingScan:
-    """Parse the listed files once and keep the records in a work table."""
+    """Parse the listed files once and keep the records in a work table.
+
+    ``multi_line`` (the default) allows quoted line breaks inside fields and parses
+    each file whole; turning it off lets large files split across tasks but treats
+    every physical line as a record boundary.
+    """
     configure(spark)
     listed = files.dropDuplicates(["file_path"])
     paths = sorted(r["file_path"] for r in listed.select("file_path").collect())
     work_dir = work_dir or fresh_dir(spark, "landing-scan")
     while True:
         records_path = f"{work_dir}/records-w{width}"
-        scanned = landing.read_landed_records(spark, root, paths, width)
-        landing.number_records(scanned).write.parquet(records_path)
+        scanned = landing.read_landed_records(spark, root, paths, width, multi_line)
+        landing.number_records(scanned, whole_files=multi_line).write.parquet(records_path)
         # A header filling every cell read may have more names: read again, wider.
         written = spark.read.parquet(records_path)
         truncated = written.where((F.col("record_no") == 0) & F.get("cells", width - 1).isNotNull())

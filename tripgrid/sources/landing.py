@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripgrid.operators.ordering import positions_within
 from tripgrid.schemas import REQUIRED_CSV_COLUMNS
 
 # Cells read per physical record at first; later cells of a row are ignored. A scan
@@ -72,7 +73,7 @@ def read_landed_records(
     each file is parsed whole by one task; files are still read in parallel.
     """
     if not files:
-        schema = "file_path string, record_no bigint, cells array<string>"
+        schema = "file_path string, _block bigint, _row bigint, cells array<string>"
         return spark.createDataFrame([], schema)
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     paths = [f"{root.rstrip('/')}/{f}" for f in files]
@@ -85,6 +86,7 @@ def read_landed_records(
         .csv(paths)
         .select(
             relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
             F.array(*[F.col(f"c{i}") for i in range(width)]).alias("cells"),
         )
@@ -92,12 +94,17 @@ def read_landed_records(
     return scanned
 
 
-def number_records(scanned: DataFrame) -> DataFrame:
+def number_records(scanned: DataFrame, whole_files: bool = True) -> DataFrame:
     """Turn scan order into record numbers: the first row of each file is its header.
 
-    A file is parsed by a single task in order, so its rows carry increasing scan
-    ids; one small per-file aggregate gives each file's first id.
+    When each file is parsed whole by one task (``whole_files``, the multi-line
+    reader), its rows carry consecutive increasing scan ids and one small per-file
+    aggregate gives each file's first id. Files split into blocks are numbered by
+    (block start, scan id) with a range-partitioned ranking instead.
     """
+    if not whole_files:
+        ranked = positions_within(scanned, ["file_path"], ["_block", "_row"], name="_position")
+        return ranked.select("file_path", (F.col("_position") - 1).alias("record_no"), "cells")
     firsts = scanned.groupBy("file_path").agg(F.min("_row").alias("_first"))
     return scanned.join(firsts, on="file_path").select(
         "file_path", (F.col("_row") - F.col("_first")).alias("record_no"), "cells"
