@@ -60,6 +60,8 @@ PAIRS = {
     "new_since": (batch.new_since_job, batch_sql.NEW_SINCE_SQL),
     "upsert_staged": (batch.upsert_staged_job, batch_sql.UPSERT_STAGED_SQL),
     "filter_bbox": (batch.filter_bbox_job, batch_sql.FILTER_BBOX_SQL),
+    "datasource_weekly_series": (batch.datasource_weekly_series_job, batch_sql.DATASOURCE_WEEKLY_SERIES_SQL),
+    "ingestion_load_rates": (batch.ingestion_load_rates_job, batch_sql.INGESTION_LOAD_RATES_SQL),
     "backfill_partials_by_ingestion": (
         batch.backfill_partials_by_ingestion_job,
         batch_sql.BACKFILL_PARTIALS_BY_INGESTION_SQL,

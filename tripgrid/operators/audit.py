@@ -184,6 +184,21 @@ def ingestion_durations(ledger: DataFrame) -> DataFrame:
     )
 
 
+def ingestion_load_rates(ledger: DataFrame) -> DataFrame:
+    """Completed ingestions with their run time and loaded rows per second (NULL for zero time)."""
+    done = ledger.where(
+        (F.col("status") == "completed") & F.col("started_at").isNotNull() & F.col("finished_at").isNotNull()
+    )
+    micros = F.unix_micros("finished_at") - F.unix_micros("started_at")
+    return done.select(
+        F.col("id").alias("ingestion_id"),
+        "rows_received",
+        "rows_loaded",
+        (micros / F.lit(1_000_000.0)).alias("seconds"),
+        F.when(micros > 0, F.col("rows_loaded") * F.lit(1_000_000.0) / micros).alias("rows_per_second"),
+    )
+
+
 def unfinished_ingestions(ledger: DataFrame, event_log: DataFrame) -> DataFrame:
     """Ingestions still pending or running, with their latest status and event time."""
     last = (

@@ -190,6 +190,14 @@ def regions_for_datasource(trips: DataFrame, datasource: str = "cheap_mobile") -
     return trips.where(F.col("datasource") == F.lit(datasource)).select("region").distinct()
 
 
+def datasource_weekly_series(trips: DataFrame) -> DataFrame:
+    """Trips and distinct regions per (datasource, week_start): when each feed was active."""
+    weekly = trips.select("datasource", "region", week_start("trip_datetime").alias("week_start"))
+    return weekly.groupBy("datasource", "week_start").agg(
+        F.count(F.lit(1)).alias("trips"), F.countDistinct("region").alias("regions")
+    )
+
+
 def datasource_region_matrix(trips: DataFrame) -> DataFrame:
     """Trips, first and latest trip time per (datasource, region) pair present."""
     return trips.groupBy("datasource", "region").agg(

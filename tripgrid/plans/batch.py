@@ -216,6 +216,14 @@ def regions_for_datasource_job(spark: SparkSession, tables_dir: str, datasource:
     return reports.regions_for_datasource(_raw(spark, tables_dir), datasource)
 
 
+def datasource_weekly_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.datasource_weekly_series(_raw(spark, tables_dir))
+
+
+def ingestion_load_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.ingestion_load_rates(_ledger(spark, tables_dir))
+
+
 def datasource_region_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.datasource_region_matrix(_raw(spark, tables_dir))
 

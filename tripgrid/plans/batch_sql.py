@@ -217,6 +217,10 @@ DATASOURCE_REGION_MATRIX_SQL = f"""SELECT datasource, region, count(*) AS trip_c
   max({TRIP_TIME}) AS latest_trip
 FROM raw_trips GROUP BY datasource, region"""
 
+DATASOURCE_WEEKLY_SERIES_SQL = f"""SELECT datasource, {WEEK} AS week_start, count(*) AS trips,
+  count(DISTINCT region) AS regions
+FROM raw_trips GROUP BY 1, 2"""
+
 TIME_BUCKET_PROFILE_SQL = f"""SELECT region, time_bucket, trip_count,
   trip_count / sum(trip_count) OVER (PARTITION BY region) AS share
 FROM (SELECT region, {BUCKET} AS time_bucket, count(*) AS trip_count FROM raw_trips GROUP BY 1, 2)"""
@@ -299,6 +303,12 @@ INGESTION_DURATIONS_SQL = f"""SELECT id AS ingestion_id, status, started_at, fin
   (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS seconds, rows_loaded
 FROM {LEDGER} WHERE status IN ('completed', 'failed') AND started_at IS NOT NULL AND finished_at IS NOT NULL"""
 
+INGESTION_LOAD_RATES_SQL = f"""SELECT id AS ingestion_id, rows_received, rows_loaded,
+  (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS seconds,
+  CASE WHEN epoch_us(finished_at) > epoch_us(started_at)
+       THEN rows_loaded * 1e6 / (epoch_us(finished_at) - epoch_us(started_at)) END AS rows_per_second
+FROM {LEDGER} WHERE status = 'completed' AND started_at IS NOT NULL AND finished_at IS NOT NULL"""
+
 UNFINISHED_INGESTIONS_SQL = f"""SELECT l.id AS ingestion_id, l.file_path, l.status,
   (SELECT arg_max(e.status, (e.seq, e.event_time, e.msg_id)) FROM {EVENT_LOG} e
      WHERE e.decoded AND e.ingestion_id = l.id AND e.seq IS NOT NULL) AS last_status,
