@@ -280,12 +280,13 @@ def _exact_boxes(requests: DataFrame) -> DataFrame:
     )
 
 
-def _box_weekly_averages(boxes: DataFrame, trips: DataFrame) -> DataFrame:
+def _box_weekly_averages(boxes: DataFrame, trips: DataFrame, broadcast_cells: int = 500_000) -> DataFrame:
     """Weekly average per box, pairing trips and boxes through a coarse grid.
 
     Each box is expanded to the 1-degree cells it overlaps (at most 361 x 201, as
     bounds are clamped to the coordinate domain) and equi-joined with the trip's
     cell, so no trip is compared with boxes far away; the exact test follows.
+    When the expanded cells number at most ``broadcast_cells`` they are broadcast.
     """
     cell = _PAIRING_CELL
     proper = boxes.where((F.col("lo_lon") <= F.col("hi_lon")) & (F.col("lo_lat") <= F.col("hi_lat")))
@@ -298,19 +299,28 @@ def _box_weekly_averages(boxes: DataFrame, trips: DataFrame) -> DataFrame:
     cells = proper.withColumn("cell_lon", F.explode(cell_range("lo_lon", "hi_lon", 1000))).withColumn(
         "cell_lat", F.explode(cell_range("lo_lat", "hi_lat", 100))
     )
-    # Trips collapse to counts per (point, week) first: reloaded copies share a point.
-    located = trips.groupBy(
+    box_keys = ["lo_lon_d", "hi_lon_d", "lo_lat_d", "hi_lat_d"]
+    trip_cell = [
         F.floor(F.col("origin_lon") / cell).cast("long").alias("cell_lon"),
         F.floor(F.col("origin_lat") / cell).cast("long").alias("cell_lat"),
-        "origin_lon",
-        "origin_lat",
-        week_start("trip_datetime").alias("week_start"),
-    ).agg(F.count(F.lit(1)).alias("trips_here"))
-    box_keys = ["lo_lon_d", "hi_lon_d", "lo_lat_d", "hi_lat_d"]
-    matched = located.join(cells, on=["cell_lon", "cell_lat"]).where(
-        F.col("origin_lon").between(F.col("lo_lon"), F.col("hi_lon"))
-        & F.col("origin_lat").between(F.col("lo_lat"), F.col("hi_lat"))
+    ]
+    inside = F.col("origin_lon").between(F.col("lo_lon"), F.col("hi_lon")) & F.col("origin_lat").between(
+        F.col("lo_lat"), F.col("hi_lat")
     )
+    cells = cells.select("cell_lon", "cell_lat", *box_keys, "lo_lon", "hi_lon", "lo_lat", "hi_lat")
+    if cells.count() <= broadcast_cells:
+        # Size checked: the box cells are broadcast and trips never shuffle; only the
+        # per-(box, week) partial counts do.
+        located = trips.select(*trip_cell, "origin_lon", "origin_lat",
+                               week_start("trip_datetime").alias("week_start"), F.lit(1).alias("trips_here"))
+        matched = located.join(F.broadcast(cells), on=["cell_lon", "cell_lat"]).where(inside)
+    else:
+        # Too many box cells to broadcast: trips collapse to counts per (point, week)
+        # (reloaded copies share a point) and both sides shuffle on the cell.
+        located = trips.groupBy(*trip_cell, "origin_lon", "origin_lat",
+                                week_start("trip_datetime").alias("week_start")).agg(
+            F.count(F.lit(1)).alias("trips_here"))
+        matched = located.join(cells, on=["cell_lon", "cell_lat"]).where(inside)
     weekly = matched.groupBy(*box_keys, "week_start").agg(F.sum("trips_here").alias("n"))
     per_box = weekly.groupBy(*box_keys).agg(mean_rounded_2dp(F.sum("n"), F.count(F.lit(1))).alias("box_average"))
     return boxes.select(*box_keys).join(per_box, on=box_keys, how="left").select(
