@@ -152,3 +152,23 @@ def test_channel_ingestion_id(spark):
     rows = [("ingestion:abc:events",), ("ingestion::events",), ("other",)]
     got = _one(spark, TF.channel_ingestion_id("c"), rows, "c string")
     assert got == ["abc", "", None]
+
+
+def test_double_bounds_equal_exact_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_CEILING, ROUND_FLOOR
+
+    from tripgrid.functions.numeric import double_to_8dp_bound
+
+    rng = random.Random(7)
+    values = [0.0, -0.0, 1e-300, -1e-300, 5e-9, -5e-9, 1e-8, 0.1, -0.1, -87.95, -87.85, -1.15, 180.0, -180.0,
+              1e9, -1e9, 999.99999999, 0.30000000000000004, 2.0 ** -30, -(2.0 ** -31)]
+    values += [rng.uniform(-1000, 1000) for _ in range(300)]
+    values += [round(rng.uniform(-180, 180), rng.randint(1, 8)) for _ in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = df.select(double_to_8dp_bound("v", "ceiling"), double_to_8dp_bound("v", "floor")).collect()
+    q = Decimal("0.00000001")
+    for v, (up, down) in zip(values, got):
+        exact = max(Decimal(-1000), min(Decimal(1000), Decimal(v)))
+        assert up == exact.quantize(q, rounding=ROUND_CEILING), v
+        assert down == exact.quantize(q, rounding=ROUND_FLOOR), v

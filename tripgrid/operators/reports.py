@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripgrid.functions import mean_rounded_2dp, week_start
+from tripgrid.functions.numeric import double_to_8dp_bound
 
 _EIGHT_DECIMALS = Decimal("0.00000001")
 # Stored coordinates never exceed these magnitudes (decimal(11,8) / decimal(10,8)),
@@ -243,16 +242,6 @@ BBOX_ENDPOINT = "weekly-average/bbox"
 _PAIRING_CELL = 1
 
 
-@F.pandas_udf(T.StringType())
-def _lower_bound_text(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if pd.isna(v) else str(_exact_bound(float(v), ROUND_CEILING, _LON_LIMIT)))
-
-
-@F.pandas_udf(T.StringType())
-def _upper_bound_text(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if pd.isna(v) else str(_exact_bound(float(v), ROUND_FLOOR, _LON_LIMIT)))
-
-
 def _exact_boxes(requests: DataFrame) -> DataFrame:
     """Distinct boxes of the box requests, with bounds as exact 8-decimal values."""
     boxes = requests.where(
@@ -267,16 +256,15 @@ def _exact_boxes(requests: DataFrame) -> DataFrame:
         F.least("min_lat", "max_lat").alias("lo_lat_d"),
         F.greatest("min_lat", "max_lat").alias("hi_lat_d"),
     ).distinct()
-    dec = "decimal(12,8)"
     return boxes.select(
         "lo_lon_d",
         "hi_lon_d",
         "lo_lat_d",
         "hi_lat_d",
-        _lower_bound_text("lo_lon_d").cast(dec).alias("lo_lon"),
-        _upper_bound_text("hi_lon_d").cast(dec).alias("hi_lon"),
-        _lower_bound_text("lo_lat_d").cast(dec).alias("lo_lat"),
-        _upper_bound_text("hi_lat_d").cast(dec).alias("hi_lat"),
+        double_to_8dp_bound("lo_lon_d", "ceiling").alias("lo_lon"),
+        double_to_8dp_bound("hi_lon_d", "floor").alias("hi_lon"),
+        double_to_8dp_bound("lo_lat_d", "ceiling").alias("lo_lat"),
+        double_to_8dp_bound("hi_lat_d", "floor").alias("hi_lat"),
     )
 
 
