@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tripgrid.operators import audit, marts, quality, reports
 from tripgrid.operators.enrich import stage_trips, with_geometry, with_grids, with_time_bucket, with_week_start
+from tripgrid.plans.refresh import backfill_partials, refresh_partials, refresh_staged
 from tripgrid.schemas import RAW_COLUMNS, STAGED_COLUMNS
 from tripgrid.session import configure, fresh_dir
+from tripgrid.sources.landing import duplicate_landed_files
 from tripgrid.sources.tables import load_table, read_raw, scan_trips as scan_raw, write_raw as write_raw_table
 
 UTC = dt.timezone.utc
@@ -350,8 +352,6 @@ def failed_load_leftovers_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def refresh_staged_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage loads up to the mark, then refresh once: stage what came later and merge it by id."""
-    from tripgrid.plans.refresh import refresh_staged
-
     raw = _raw(spark, tables_dir)
     root = fresh_dir(spark, "staged-refresh")
     stage_trips(raw.where(F.col("ingested_at") <= F.lit(REFRESH_MARK))).write.parquet(f"{root}/v0")
@@ -363,8 +363,6 @@ def refresh_staged_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _refresh_partials_twice(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    from tripgrid.plans.refresh import refresh_partials
-
     staged = _staged(spark, tables_dir)
     path = fresh_dir(spark, f"{kind}-partials")
     first = staged.where(F.col("ingested_at").isNotNull() & (F.col("ingested_at") <= F.lit(REFRESH_MARK)))
@@ -382,15 +380,11 @@ def refresh_weekly_partials_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def backfill_partials_by_ingestion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tripgrid.plans.refresh import backfill_partials
-
     path = fresh_dir(spark, "backfill-partials")
     backfill_partials(spark, _staged(spark, tables_dir), path, "groups")
     return spark.read.parquet(path).drop("batch")
 
 
 def duplicate_landed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tripgrid.sources.landing import duplicate_landed_files
-
     configure(spark)
     return duplicate_landed_files(load_table(spark, tables_dir, "landed_files"), load_table(spark, tables_dir, "landed_lines"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.operators import ingest
-from tripgrid.schemas import REQUIRED_CSV_COLUMNS
 from tripgrid.session import configure, fresh_dir
 from tripgrid.sources import landing
 
@@ -171,20 +170,3 @@ def file_validation_report(spark: SparkSession, root: str, files: DataFrame) ->
         F.coalesce("records", F.lit(0)).cast("long").alias("records"),
     )
 
-
-__all__ = [
-    "LandingScan",
-    "REQUIRED_CSV_COLUMNS",
-    "clean_text",
-    "coerce_types",
-    "file_validation_report",
-    "load_metrics",
-    "parse_points",
-    "read_trips_csv",
-    "reject_reason_summary",
-    "scan_landing",
-    "split_rejects",
-    "stamp_lineage",
-    "validate_headers",
-    "validate_point_sample",
-]
