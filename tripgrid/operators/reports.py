@@ -238,8 +238,10 @@ def top_trip_groups(groups: DataFrame, k: int = 20) -> DataFrame:
 REGION_ENDPOINT = "weekly-average/region"
 BBOX_ENDPOINT = "weekly-average/bbox"
 
-# Side of the coarse grid used to pair boxes with trips (degrees).
-_PAIRING_CELL = 1
+# Grid levels (cell sides in degrees) used to pair boxes with trips; a box uses the
+# finest level at which it covers at most _MAX_CELLS_PER_BOX cells.
+_PAIRING_LEVELS = (1, 10, 1000)
+_MAX_CELLS_PER_BOX = 100
 
 
 def _exact_boxes(requests: DataFrame) -> DataFrame:
@@ -269,46 +271,71 @@ def _exact_boxes(requests: DataFrame) -> DataFrame:
 
 
 def _box_weekly_averages(boxes: DataFrame, trips: DataFrame, broadcast_cells: int = 500_000) -> DataFrame:
-    """Weekly average per box, pairing trips and boxes through a coarse grid.
-
-    Each box is expanded to the 1-degree cells it overlaps (at most 361 x 201, as
-    bounds are clamped to the coordinate domain) and equi-joined with the trip's
-    cell, so no trip is compared with boxes far away; the exact test follows.
-    When the expanded cells number at most ``broadcast_cells`` they are broadcast.
+    """Weekly average per box, pairing trips and boxes through a multi-level grid.
+
+    Each box is expanded to the cells it overlaps at the finest level where that is
+    at most 100 cells (so a whole-world box uses a handful of huge cells), and each
+    trip carries its cell at every level; the equi-join on (level, cell) pairs a
+    trip only with boxes near it, and the exact test follows. When the expanded
+    cells number at most ``broadcast_cells`` they are broadcast, so trips never
+    shuffle; only per-(box, week) partial counts do.
     """
-    cell = _PAIRING_CELL
     proper = boxes.where((F.col("lo_lon") <= F.col("hi_lon")) & (F.col("lo_lat") <= F.col("hi_lat")))
+    box_keys = ["lo_lon_d", "hi_lon_d", "lo_lat_d", "hi_lat_d"]
+
+    def first_last(lo: str, hi: str, level: int, limit: int) -> tuple[Column, Column]:
+        first = F.greatest(F.floor(F.col(lo) / level).cast("long"), F.lit(-limit // level).cast("long"))
+        last = F.least(F.floor(F.col(hi) / level).cast("long"), F.lit(limit // level).cast("long"))
+        return first, last
+
+    def cell_count(level: int) -> Column:
+        lon_first, lon_last = first_last("lo_lon", "hi_lon", level, 1000)
+        lat_first, lat_last = first_last("lo_lat", "hi_lat", level, 100)
+        return (lon_last - lon_first + 1) * (lat_last - lat_first + 1)
 
-    def cell_range(lo: str, hi: str, limit: int) -> Column:
-        first = F.greatest(F.floor(F.col(lo) / cell).cast("long"), F.lit(-limit // cell).cast("long"))
-        last = F.least(F.floor(F.col(hi) / cell).cast("long"), F.lit(limit // cell).cast("long"))
+    level = F.lit(_PAIRING_LEVELS[-1])
+    for candidate in reversed(_PAIRING_LEVELS[:-1]):
+        level = F.when(cell_count(candidate) <= _MAX_CELLS_PER_BOX, F.lit(candidate)).otherwise(level)
+    leveled = proper.withColumn("level", level.cast("long"))
+
+    def level_range(lo: str, hi: str, limit: int) -> Column:
+        first = F.greatest(F.floor(F.col(lo) / F.col("level")).cast("long"), F.floor(F.lit(-limit) / F.col("level")).cast("long"))
+        last = F.least(F.floor(F.col(hi) / F.col("level")).cast("long"), F.floor(F.lit(limit) / F.col("level")).cast("long"))
         return F.sequence(first, last)
 
-    cells = proper.withColumn("cell_lon", F.explode(cell_range("lo_lon", "hi_lon", 1000))).withColumn(
-        "cell_lat", F.explode(cell_range("lo_lat", "hi_lat", 100))
+    cells = (
+        leveled.withColumn("cell_lon", F.explode(level_range("lo_lon", "hi_lon", 1000)))
+        .withColumn("cell_lat", F.explode(level_range("lo_lat", "hi_lat", 100)))
+        .select("level", "cell_lon", "cell_lat", *box_keys, "lo_lon", "hi_lon", "lo_lat", "hi_lat")
+    )
+    trip_cells = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(lvl).cast("long").alias("level"),
+                    F.floor(F.col("origin_lon") / lvl).cast("long").alias("cell_lon"),
+                    F.floor(F.col("origin_lat") / lvl).cast("long").alias("cell_lat"),
+                )
+                for lvl in _PAIRING_LEVELS
+            ]
+        )
     )
-    box_keys = ["lo_lon_d", "hi_lon_d", "lo_lat_d", "hi_lat_d"]
-    trip_cell = [
-        F.floor(F.col("origin_lon") / cell).cast("long").alias("cell_lon"),
-        F.floor(F.col("origin_lat") / cell).cast("long").alias("cell_lat"),
-    ]
     inside = F.col("origin_lon").between(F.col("lo_lon"), F.col("hi_lon")) & F.col("origin_lat").between(
         F.col("lo_lat"), F.col("hi_lat")
     )
-    cells = cells.select("cell_lon", "cell_lat", *box_keys, "lo_lon", "hi_lon", "lo_lat", "hi_lat")
+    keys = ["level", "cell_lon", "cell_lat"]
     if cells.count() <= broadcast_cells:
-        # Size checked: the box cells are broadcast and trips never shuffle; only the
-        # per-(box, week) partial counts do.
-        located = trips.select(*trip_cell, "origin_lon", "origin_lat",
-                               week_start("trip_datetime").alias("week_start"), F.lit(1).alias("trips_here"))
-        matched = located.join(F.broadcast(cells), on=["cell_lon", "cell_lat"]).where(inside)
+        located = trips.select("origin_lon", "origin_lat", week_start("trip_datetime").alias("week_start"),
+                               trip_cells.alias("c"), F.lit(1).alias("trips_here")).select("*", "c.*").drop("c")
+        matched = located.join(F.broadcast(cells), on=keys).where(inside)
     else:
         # Too many box cells to broadcast: trips collapse to counts per (point, week)
         # (reloaded copies share a point) and both sides shuffle on the cell.
-        located = trips.groupBy(*trip_cell, "origin_lon", "origin_lat",
-                                week_start("trip_datetime").alias("week_start")).agg(
-            F.count(F.lit(1)).alias("trips_here"))
-        matched = located.join(cells, on=["cell_lon", "cell_lat"]).where(inside)
+        points = trips.groupBy("origin_lon", "origin_lat", week_start("trip_datetime").alias("week_start")).agg(
+            F.count(F.lit(1)).alias("trips_here")
+        )
+        located = points.select("*", trip_cells.alias("c")).select("*", "c.*").drop("c")
+        matched = located.join(cells, on=keys).where(inside)
     weekly = matched.groupBy(*box_keys, "week_start").agg(F.sum("trips_here").alias("n"))
     per_box = weekly.groupBy(*box_keys).agg(mean_rounded_2dp(F.sum("n"), F.count(F.lit(1))).alias("box_average"))
     return boxes.select(*box_keys).join(per_box, on=box_keys, how="left").select(
