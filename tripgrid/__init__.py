@@ -11,3 +11,16 @@ happen only in ``tripgrid.sources`` and ``tripgrid.plans``.
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    # Functions that run on executors (pandas UDFs, the feed state function) are sent
+    # by value, so executors need not have this package on their path.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()

@@ -284,7 +284,7 @@ def _rows_with_repeated_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def check_integrity(raw: DataFrame, requests: DataFrame, messages: DataFrame) -> DataFrame:
-    """One violation count per key or reference rule of the raw and control data."""
+    """One violation count per key or referential rule of the raw and control data."""
     request_ids = requests.select("ingestion_id")
     raw_orphans = _single_count(raw.select("ingestion_id").join(request_ids, on="ingestion_id", how="left_anti"),
                                 "raw_without_request")
