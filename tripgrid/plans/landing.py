@@ -28,6 +28,7 @@ class LandingScan:
     bound: DataFrame  # records of valid-header files, five columns by name
 
     def point_sample(self, n: int | None = 3) -> DataFrame:
+        """Point-pattern check of records 1..n of every valid-header file."""
         valid = self.audit.where(F.col("valid"))
         return ingest.point_sample_check(self.bound, valid, n)
 
@@ -97,14 +98,17 @@ def read_trips_csv(spark: SparkSession, root: str, files: DataFrame) -> DataFram
 
 
 def parse_points(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Both points of every record of valid-header files as four doubles."""
     return ingest.parse_points(read_trips_csv(spark, root, files))
 
 
 def clean_text(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Region, datetime and datasource of every record, stripped, empty as NULL."""
     return ingest.clean_text(read_trips_csv(spark, root, files))
 
 
 def coerce_types(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Stored types of every record: 8-decimal coordinates and a UTC trip time."""
     return ingest.coerce_types(read_trips_csv(spark, root, files))
 
 
@@ -131,6 +135,7 @@ def load_metrics(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
 
 
 def reject_reason_summary(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Rejected records per (file, reason) of passing files, with their share of the file."""
     scan = scan_landing(spark, root, files)
     classified = scan.classified()
     _, rejected = ingest.split_rejects(classified)
