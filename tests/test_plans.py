@@ -53,3 +53,17 @@ def test_time_range_scan_prunes_months(spark):
 def test_region_filter_reaches_scan_through_the_mart(spark):
     plan = _formatted(batch.weekly_average_region_job(spark, tables_dir("sf0.01")))
     assert "EqualTo(region,Velmora)" in plan
+
+
+def test_scan_layer_reads_a_store_layer(spark):
+    from tripgrid.sources.tables import scan_layer
+
+    root = fresh_dir(spark, "layer-store")
+    raw = batch._raw(spark, tables_dir("sf0.001"))
+    write_raw(raw, f"{root}/raw")
+    stage_trips(raw).write.parquet(f"{root}/staged")
+    start, end = dt.datetime(2024, 1, 1), dt.datetime(2024, 4, 1)
+    expected = scan_trips(raw, start, end).count()
+    assert scan_layer(spark, root, "raw", start, end).count() == expected
+    assert scan_layer(spark, root, "staged", start, end).count() == expected
+    assert scan_layer(spark, root, "raw", limit=5).count() == 5

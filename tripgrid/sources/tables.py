@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgrid.schemas import RAW_COLUMNS
+from tripgrid.schemas import RAW_COLUMNS, STAGED_COLUMNS
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,6 +64,7 @@ def scan_trips(
     start=None,
     end=None,
     limit: int | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Raw trips with start <= trip_datetime < end, optionally limited to ``limit`` rows.
 
@@ -83,7 +84,16 @@ def scan_trips(
         out = out.where(F.col("trip_datetime") < F.lit(e))
         if has_month:
             out = out.where(F.col("trip_month") <= F.lit(e.date()))
-    out = out.select(*RAW_COLUMNS)
+    out = out.select(*(columns or RAW_COLUMNS))
     if limit is not None:
         out = out.limit(limit)
     return out
+
+
+def scan_layer(spark: SparkSession, root: str, layer: str = "raw", start=None, end=None, limit: int | None = None):
+    """Raw or staged trips stored under ``root/<layer>``, with trip-time pruning or a row limit."""
+    if layer not in ("raw", "staged"):
+        raise ValueError("layer must be 'raw' or 'staged'")
+    table = spark.read.parquet(f"{root.rstrip('/')}/{layer}")
+    columns = RAW_COLUMNS if layer == "raw" else STAGED_COLUMNS
+    return scan_trips(table, start, end, limit, columns)
