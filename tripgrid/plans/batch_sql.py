@@ -369,3 +369,15 @@ DUPLICATE_LANDED_FILES_SQL = """WITH content AS (
 ranked AS (SELECT *, first_value(file_id) OVER (PARTITION BY body ORDER BY landed_at, file_id) AS first_file_id
   FROM content)
 SELECT file_id, file_path, first_file_id FROM ranked WHERE file_id <> first_file_id"""
+
+# Header audit of landed files whose header line has no quoted names (true of the
+# landed files): line 1 without a leading byte-order mark, split at commas.
+VALIDATE_HEADERS_SQL = """WITH header AS (
+  SELECT file_id, string_split(regexp_replace(line, '^' || chr(65279), ''), ',') AS names
+  FROM (SELECT DISTINCT file_id, line FROM landed_lines WHERE line_no = 1)),
+audited AS (
+  SELECT f.file_id, f.file_path,
+    list_filter(['region', 'origin_coord', 'destination_coord', 'datetime', 'datasource'],
+                lambda x: NOT list_contains(coalesce(h.names, []::VARCHAR[]), x)) AS missing_columns
+  FROM landed_files f LEFT JOIN header h ON h.file_id = f.file_id)
+SELECT file_id, file_path, missing_columns, len(missing_columns) = 0 AS valid FROM audited"""
