@@ -98,3 +98,9 @@ def test_integrity_counts(spark):
     got = {r.rule: r.violations for r in audit.check_integrity(raw, requests, messages).collect()}
     assert got == {"raw_without_request": 1, "duplicate_raw_id": 2, "duplicate_request_id": 2,
                    "messages_without_request": 2}
+
+
+def test_repeated_key_payload_is_decoded_with_last_value(spark):
+    messages = _messages(spark, {"x": ['{"status": "pending", "seq": 1, "status": "running"}']})
+    row = audit.status_event_log(messages).first()
+    assert row.decoded and row.status == "running" and row.seq == 1

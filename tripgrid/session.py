@@ -7,9 +7,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Hours, weeks and ISO texts are all UTC; trips carry no zone of their own.
 _REQUIRED_CONF = {
+    # Hours, weeks and ISO texts are all UTC; trips carry no zone of their own.
     "spark.sql.session.timeZone": "UTC",
+    # A status payload repeating a key is still a JSON object; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
