@@ -151,3 +151,20 @@ def test_split_files_number_records_like_whole_files(spark, landing):
     key = ["file_path", "record_no"]
     want = {tuple(r) for r in whole.where(F.col("file_path") != "a/clean.csv").select(*key).collect()}
     assert {tuple(r) for r in split.select(*key).collect()} == want
+
+
+def test_duplicate_landed_files_on_made_up_lines(spark):
+    from tripgrid.sources.landing import duplicate_landed_files
+
+    t = dt.datetime(2024, 12, 1)
+    files = spark.createDataFrame(
+        [(1, "a.csv", t), (2, "b.csv", t + dt.timedelta(hours=1)), (3, "c.csv", t), (4, "d.csv", t),
+         (5, "e.csv", t + dt.timedelta(hours=2)), (6, "f.csv", t - dt.timedelta(hours=1))],
+        "file_id long, file_path string, landed_at timestamp",
+    )
+    lines = spark.createDataFrame(
+        [(1, 1, "h"), (1, 2, "x"), (2, 1, "h"), (2, 2, "x"), (3, 1, "h"), (3, 2, "y"), (6, 1, "x"), (6, 2, "h")],
+        "file_id long, line_no long, line string",
+    )
+    got = {(r.file_id, r.first_file_id) for r in duplicate_landed_files(files, lines).collect()}
+    assert got == {(2, 1), (5, 4)}

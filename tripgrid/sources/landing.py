@@ -170,9 +170,10 @@ def read_trips_csv(spark: SparkSession, root: str, files: list[str], width: int
 def duplicate_landed_files(landed_files: DataFrame, landed_lines: DataFrame) -> DataFrame:
     """Landed files whose line sequence repeats an earlier file's (by landed_at, then file_id).
 
-    Content is compared through an order-sensitive 128-bit fingerprint (two sums of
-    per-line 64-bit hashes over (line_no, line)) plus the line count; all zero-byte
-    files share one content. Only per-file aggregates are shuffled, never lines.
+    Files are grouped by an order-sensitive 128-bit fingerprint (two sums of per-line
+    64-bit hashes over (line_no, line)) plus the line count, so only per-file
+    aggregates shuffle to find groups; each candidate is then compared line by line
+    with its group's first file. All zero-byte files share one content.
     """
     lines = landed_lines.dropDuplicates(["file_id", "line_no"])
     h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
@@ -190,8 +191,21 @@ def duplicate_landed_files(landed_files: DataFrame, landed_lines: DataFrame) ->
     )
     content = ["n_lines", "h1", "h2"]
     firsts = files.groupBy(*content).agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
-    return (
+    candidates = (
         files.join(firsts, on=content)
         .where(F.col("file_id") != F.col("first.file_id"))
         .select("file_id", "file_path", F.col("first.file_id").alias("first_file_id"))
     )
+    # Exact check of every candidate against its group's first file, line by line
+    # (same count is part of the fingerprint): any differing line rules it out.
+    copy_lines = lines.join(candidates.select("file_id", "first_file_id"), on="file_id")
+    first_lines = lines.select(
+        F.col("file_id").alias("first_file_id"), "line_no", F.col("line").alias("first_line")
+    )
+    differing = (
+        copy_lines.join(first_lines, on=["first_file_id", "line_no"], how="left")
+        .where(F.col("first_line").isNull() | (F.col("line") != F.col("first_line")))
+        .select("file_id")
+        .distinct()
+    )
+    return candidates.join(differing, on="file_id", how="left_anti")
