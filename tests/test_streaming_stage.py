@@ -45,3 +45,17 @@ def test_geohash_equals_bisection_on_random_points(spark, rows):
     df = spark.createDataFrame(rows, "lon decimal(11,8), lat decimal(10,8)")
     got = [r[0] for r in df.select(TF.geohash("lon", "lat")).collect()]
     assert got == [_bisect(lon, lat, 5) for lon, lat in rows]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10**9), st.one_of(st.just(0), st.integers(11, 10**6))), min_size=1, max_size=30))
+def test_mean_rounding_matches_decimal_half_up(spark, pairs):
+    from decimal import ROUND_HALF_UP
+
+    df = spark.createDataFrame(pairs, "t long, n long")
+    got = [r[0] for r in df.select(TF.mean_rounded_2dp("t", "n")).collect()]
+    want = [
+        (Decimal(t) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if n else Decimal("0.00")
+        for t, n in pairs
+    ]
+    assert got == want
