@@ -23,17 +23,32 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Settings for large inputs: adaptive execution re-plans joins and shuffle sizes at
+# run time, splits skewed partitions and rebalanced writes, and merges small ones.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "tripgrid", **conf: str) -> SparkSession:
-    """A session with the library's settings, adaptive execution and no web UI."""
+    """A session with the library's settings, adaptive execution and no web UI.
+
+    Extra settings are passed as keyword arguments with dots written as double
+    underscores (``spark__sql__shuffle__partitions="8"``).
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    for key, value in SCALE_CONF.items():
+        builder = builder.config(key, value)
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return configure(builder.getOrCreate())
