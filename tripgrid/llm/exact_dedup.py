@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripgrid.llm import fuse_filter
+from tripgrid.llm.words import in_parts
 from tripgrid.llm.work import WorkTables
 
 _BUCKET_SIZE = 200_000  # distinct texts in a bucket, on average
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches, 1):
         found = []
         for text in batch.column(1):
             raw = text.as_buffer() if text.is_valid else None

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripgrid.llm.words import mix, pieces, text_bytes
+from tripgrid.llm.words import in_parts, mix, pieces, text_bytes
 
 _GRAM = 4  # bytes
 _POSITIONS = 1 << 20
@@ -64,7 +64,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
         return grams, np.bincount(place, np.concatenate([c for _, c in parts]), len(grams)).astype(np.int64)
 
-    for batch in batches:
+    for batch in in_parts(batches, 1):
         languages = np.array(batch.column(0).to_pylist(), object)
         for language in set(languages.tolist()):
             for _, part in pieces(batch.column(1).filter(pa.array(languages == language)), 1 << 21):
@@ -126,7 +126,7 @@ def _predict(filters: LanguageFilters) -> Callable[[Iterator[pa.RecordBatch]], I
     names = np.array([*filters.languages, "und"], object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
             for _, part in pieces(batch.column(1), 1 << 20):
                 shares, has_letter = filters.scores(part)

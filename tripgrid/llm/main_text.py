@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripgrid.llm.words import in_parts
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|$)|<[!?][^>]*+>|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select)\b[^>]*+>.*?(?:</(?P=raw)\s*>|$)"""
     r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:"[^"]*+"|'[^']*+'|[^'">])*+)>""",
@@ -109,7 +111,7 @@ def main_text(html: str | None) -> str:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches, 2):
         texts = [main_text(html.as_py()) for html in batch.column(2)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(x) for x in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"]

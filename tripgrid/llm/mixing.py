@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripgrid.llm.ranks import rank_within
-from tripgrid.llm.words import Words, pieces
+from tripgrid.llm.words import Words, in_parts, pieces
 from tripgrid.llm.work import WorkTables
 
 _EXACT = 1 << 16  # words that the dynamic programme fits
@@ -27,7 +27,7 @@ _LENGTHS = 256  # distinct lengths that it chooses from
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches, 2):
         counts = [Words(part).counts for _, part in pieces(batch.column(2))]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(np.concatenate([*counts, np.zeros(0, np.int64)]).astype(np.int64))], names=["doc", "source", "size"]

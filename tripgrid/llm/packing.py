@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tripgrid.llm.ranks import rank_within
 from tripgrid.llm.tokens import encoder
+from tripgrid.llm.words import in_parts
 from tripgrid.llm.work import WorkTables
 
 _SWEEPS = 40  # price updates
@@ -36,7 +37,7 @@ Configuration = tuple[int, ...]  # lengths, descending
 def _cut(tokenizer: str, capacity: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             rows, piece, start, length, check, tokens = [], [], [], [], [], []
             for row, ids in enumerate(encode(batch.column(1))):
                 ids = np.append(ids, 0).astype("<u4")  # id 0 ends a document

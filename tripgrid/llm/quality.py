@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripgrid.llm.features import PUNCTUATION, labelled_sample, structure
-from tripgrid.llm.words import Words, pieces
+from tripgrid.llm.words import Words, in_parts, pieces
 
 _BUCKETS = 1 << 16  # for hashed words
 _STEPS = 24  # intervals that a statistic is cut into
@@ -88,7 +88,7 @@ class FactorisationMachine:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of label, text and metadata in, rows of label, indexes and values out."""
-    for batch in batches:
+    for batch in in_parts(batches, 1):
         for begin, texts in pieces(batch.column(1)):
             rows = FeatureRows(texts, _metadata(batch.slice(begin, len(texts)), 2))
             bounds = pa.array(rows.bounds, pa.int32())
@@ -112,7 +112,7 @@ def _scores(model: FactorisationMachine, batch: pa.RecordBatch) -> np.ndarray:
 
 def _add_score(model: FactorisationMachine) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(model, batch))], names=["doc", "score"])
 
     return run
@@ -120,7 +120,7 @@ def _add_score(model: FactorisationMachine) -> Callable[[Iterator[pa.RecordBatch
 
 def _keep(model: FactorisationMachine, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             yield batch.select([0]).filter(pa.array(_scores(model, batch) >= least))
 
     return run

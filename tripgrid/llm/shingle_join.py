@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tripgrid.llm.components import components
 from tripgrid.llm.streams import grouped_batches
-from tripgrid.llm.words import mix, shingle_sets
+from tripgrid.llm.words import in_parts, mix, shingle_sets, text_bytes
 from tripgrid.llm.work import WorkTables
 
 _GROUPS = 128  # coordinates of a point
@@ -34,12 +34,13 @@ _BLOCK = 4096  # groups that one row of the frequency table carries
 _BOX = 32  # points in a box of a page
 _PAGE = 4096  # documents of a page, or texts of a cluster, that one task compares at once
 _CLUSTER = 1024
+_TEXTS = 1 << 22  # bytes of text that clusters are compared in
 
 
 def _count_groups(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _RARITY_BITS, np.uint32)
-        for batch in batches:
+        for batch in in_parts(batches, 0):
             for found in shingle_sets(batch.column(0), width):
                 counts[(found >> np.uint64(64 - _RARITY_BITS)).astype(np.int64)] += 1
         blocks = counts.reshape(-1, _BLOCK)
@@ -77,7 +78,7 @@ def _profile(width: int, percent: int, rarity: np.ndarray) -> Callable[[Iterator
     low = np.uint64((1 << (64 - _RARITY_BITS)) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             sizes, marks, points, keys, bounds = [], [], [], [], [0]
             for found in shingle_sets(batch.column(1), width):
                 n = len(found)
@@ -188,11 +189,15 @@ def _exact_links(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in grouped_batches(batches, ["cluster", "low", "high"]):
-            sets, links = list(shingle_sets(batch.column("text"), width)), []
-            for begin, end in zip(bounds[:-1], bounds[1:]):
-                links += [(begin + a, begin + b) for a, b in search(sets[begin:end])]
-            pairs = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(pairs[:, k])) for k in (0, 1)], names=["a", "b"])
+            # Small clusters are handled together, as long as their texts are short.
+            parts = text_bytes(batch.column("text"))[1][bounds] // _TEXTS
+            for part in np.split(np.arange(len(bounds) - 1), np.flatnonzero(np.diff(parts[:-1])) + 1):
+                first, links = bounds[part[0]], []
+                sets = list(shingle_sets(batch.column("text").slice(first, bounds[part[-1] + 1] - first), width))
+                for begin, end in zip(bounds[part], bounds[part + 1]):
+                    links += [(begin + a, begin + b) for a, b in search(sets[begin - first : end - first])]
+                pairs = np.array(links, np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(pairs[:, k])) for k in (0, 1)], names=["a", "b"])
 
     return run
 

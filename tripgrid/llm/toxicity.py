@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tripgrid.llm.features import PUNCTUATION, distinct_hashes, labelled_sample, word_and_stem_hashes
 from tripgrid.llm.quality import held_out_labels
-from tripgrid.llm.words import Words, pieces
+from tripgrid.llm.words import Words, in_parts, pieces
 
 #: Groups of terms that may stand for each other in a sentence.
 IDENTITY_TERMS = (
@@ -37,7 +37,7 @@ def _word_hashes(words: tuple[str, ...]) -> np.ndarray:
 
 
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches, 1):
         for begin, texts in pieces(batch.column(1)):
             sets = distinct_hashes(texts)
             bounds = np.append(0, np.cumsum([len(x) for x in sets]))
@@ -132,7 +132,7 @@ class ToxicWords:
 
 def _score(model: ToxicWords) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             scores = [model.scores(texts) for _, texts in pieces(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([*scores, np.zeros(0)]))], names=["doc", "score"])
 

@@ -76,6 +76,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, starts - starts[0]
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], texts: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that their text column number ``texts`` has about ``size`` bytes.
+
+    Long texts make batches of a fixed number of rows very large; this bounds what a task
+    holds at once by its longest text.
+    """
+    for batch in batches:
+        for begin, part in pieces(batch.column(texts), size):
+            yield batch.slice(begin, len(part))
+
+
 class Words:
     """The words of a batch of texts: bounds in the bytes, and words per text.
 
