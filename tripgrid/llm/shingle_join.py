@@ -34,6 +34,7 @@ _BLOCK = 4096  # groups that one row of the frequency table carries
 _BOX = 32  # points in a box of a page
 _PAGE = 4096  # documents of a page, or texts of a cluster, that one task compares at once
 _CLUSTER = 1024
+_FILTER_WORDS = 1 << 18  # of 64 bits
 _TEXTS = 1 << 22  # bytes of text that clusters are compared in
 
 
@@ -215,6 +216,24 @@ def _in_slices(members: DataFrame, key: str, size: str, most: int) -> DataFrame:
     return dealt.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")
 
 
+def _only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Leave out most texts that no cluster has, before the others are shuffled.
+
+    The ids of all members set bits in a table of fixed size, which is broadcast. An id
+    that is not a member may find its bit set; the join that follows drops it.
+    """
+
+    def word(column: str) -> F.Column:
+        return F.pmod(F.xxhash64(column), F.lit(_FILTER_WORDS)).cast("int")
+
+    def bit(column: str) -> F.Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(column), F.lit(64)))
+
+    bits = members.groupBy(word("doc").alias("word")).agg(F.bit_or(bit("doc")).alias("bits"))
+    marked = texts.join(F.broadcast(bits), word("doc") == F.col("word"))
+    return marked.where(F.col("bits").bitwiseAND(bit("doc")) != 0).select(*texts.columns)
+
+
 def near_duplicate_components(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -250,7 +269,8 @@ def near_duplicate_components(
 
         sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
         members = clusters.join(sizes, "component").select(F.col("node").alias("doc"), F.col("component").alias("cluster"), "members")
-        texts = source.join(members, "doc")
+        members = work.save(members, "members")
+        texts = _only_members(source, members).join(members, "doc")
         links = _in_slices(texts, "cluster", "members", _CLUSTER).mapInArrow(_exact_links(width, percent), pair)
         groups = components(work, links, "links")
 
