@@ -59,10 +59,19 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 
     ``lengths`` are distinct and ascending; the sum taken never exceeds the budget.
     """
-    total = int((lengths * counts).sum())
-    if budget >= total:
+    if budget >= (lengths * counts).sum():
         return counts.copy()
-    taken = np.array([int(c) * budget // total for c in counts], np.int64)  # an even share of every length
+    taken = _fit(lengths, counts, budget, budget)
+    if (lengths * taken).sum() < budget:  # leave the programme more to choose from
+        other = _fit(lengths, counts, budget, max(0, budget - _EXACT))
+        taken = max(taken, other, key=lambda x: (lengths * x).sum())
+    return taken
+
+
+def _fit(lengths: np.ndarray, counts: np.ndarray, budget: int, evenly: int) -> np.ndarray:
+    """Take ``evenly`` words as an even share of every length, and fit the rest."""
+    total = int((lengths * counts).sum())
+    taken = np.array([int(c) * evenly // total for c in counts], np.int64)
     left = budget - int((lengths * taken).sum())
     for i in np.argsort(-lengths, kind="stable"):
         if left <= _EXACT:
