@@ -17,6 +17,8 @@ from tripgrid.schemas import EVENT_LOG_COLUMNS, LEDGER_COLUMNS, TERMINAL_STATUSE
 
 FINALIZE_STEP = "finalize_ingestion_status"
 _STRING_FIELDS = ["status", "step", "file_path", "run_id", "error"]
+# Date, time of day and offset; a partial time would be read as another day's.
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 _INTEGER_FIELDS = ["seq", "rows_received", "rows_loaded", "rows_rejected"]
 
 
@@ -39,13 +41,17 @@ def decode_status_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> D
     and the event time to the arrival time. Key order and spacing do not matter.
     Columns named in ``keep`` are passed through after the log columns.
     """
-    variant = F.call_function("try_parse_json", F.col("payload"))
+    # Within brackets, text after the object makes the JSON invalid or a longer array.
+    bracketed = F.call_function("try_parse_json", F.concat(F.lit("["), "payload", F.lit("]")))
+    alone = F.size(F.call_function("try_variant_get", bracketed, F.lit("$"), F.lit("array<variant>"))) == 1
+    variant = F.when(alone, F.call_function("try_parse_json", F.col("payload")))
     is_object = variant.isNotNull() & F.call_function("schema_of_variant", variant).startswith("OBJECT")
     v = F.when(is_object, variant)
     fields = {name: _json_field(v, name, "string") for name in _STRING_FIELDS}
     fields.update({name: _json_field(v, name, "bigint") for name in _INTEGER_FIELDS})
     payload_id = F.nullif(_json_field(v, "ingestion_id", "string"), F.lit(""))
-    payload_time = _json_field(v, "timestamp", "string").try_cast("timestamp")
+    time_text = _json_field(v, "timestamp", "string")
+    payload_time = F.when(time_text.rlike(_ISO_TIME), time_text.try_cast("timestamp"))
     return messages.select(
         "msg_id",
         F.coalesce(payload_id, channel_ingestion_id("channel")).alias("ingestion_id"),
@@ -166,7 +172,7 @@ def events_until_terminal(messages: DataFrame) -> DataFrame:
         .groupBy("ingestion_id")
         .agg(F.min(arrival).alias("cut"))
     )
-    numbered = positions_within(typed, ["ingestion_id"], ["received_at", "msg_id"])
+    numbered = positions_within(typed, ["ingestion_id"], ["received_at", "msg_id"], slice_by=F.date_trunc("hour", "received_at"))
     kept = numbered.join(cuts, on="ingestion_id", how="left").where(
         F.col("cut").isNull() | (arrival <= F.col("cut"))
     )

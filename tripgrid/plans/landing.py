@@ -48,7 +48,7 @@ def scan_landing(
     root: str,
     files: DataFrame,
     work_dir: str | None = None,
-    width: int = landing.DEFAULT_WIDTH,
+    width: int | None = None,
     multi_line: bool = True,
 ) -> LandingScan:
     """Parse the listed files once and keep the records in a work table.
@@ -61,16 +61,10 @@ def scan_landing(
     listed = files.dropDuplicates(["file_path"])
     paths = sorted(r["file_path"] for r in listed.select("file_path").collect())
     work_dir = work_dir or fresh_dir(spark, "landing-scan")
-    while True:
-        records_path = f"{work_dir}/records-w{width}"
-        scanned = landing.read_landed_records(spark, root, paths, width, multi_line)
-        landing.number_records(scanned, whole_files=multi_line).write.parquet(records_path)
-        # A header filling every cell read may have more names: read again, wider.
-        written = spark.read.parquet(records_path)
-        truncated = written.where((F.col("record_no") == 0) & F.get("cells", width - 1).isNotNull())
-        if truncated.isEmpty():
-            break
-        width *= 4
+    width = width or landing.header_width(spark, root, paths)
+    records_path = f"{work_dir}/records"
+    scanned = landing.read_landed_records(spark, root, paths, width, multi_line)
+    landing.number_records(scanned, whole_files=multi_line).write.parquet(records_path)
     records = spark.read.parquet(records_path)
     audit = landing.header_audit(listed, records)
     bound = landing.bind_by_header(records, audit)

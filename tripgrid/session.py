@@ -12,6 +12,8 @@ _REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # A status payload repeating a key is still a JSON object; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Ingestion ids are text, also those made of digits only.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 
@@ -63,6 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tripgrid-")
         spark.sparkContext.setCheckpointDir(root)

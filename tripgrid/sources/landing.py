@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 from tripgrid.operators.ordering import positions_within
 from tripgrid.schemas import REQUIRED_CSV_COLUMNS
 
-# Cells read per physical record at first; later cells of a row are ignored. A scan
-# whose header rows fill every cell is repeated with more cells (see plans.landing).
+# Cells read per physical record at least; later cells of a row are ignored.
 DEFAULT_WIDTH = 16
 
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
@@ -58,6 +57,18 @@ def list_landing(spark: SparkSession, root: str, pattern: str = "*.csv") -> Data
     )
 
 
+def header_width(spark: SparkSession, root: str, files: list[str]) -> int:
+    """How many cells a scan needs so that no header loses a required column.
+
+    A header with a required name has at most as many cells as any line with such a name.
+    """
+    if not files:
+        return DEFAULT_WIDTH
+    lines = spark.read.text([f"{root.rstrip('/')}/{f}" for f in files])
+    headers = lines.where(F.col("value").rlike("|".join(REQUIRED_CSV_COLUMNS)))
+    return max(DEFAULT_WIDTH, headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 0)
+
+
 def read_landed_records(
     spark: SparkSession,
     root: str,
@@ -100,10 +111,10 @@ def number_records(scanned: DataFrame, whole_files: bool = True) -> DataFrame:
     When each file is parsed whole by one task (``whole_files``, the multi-line
     reader), its rows carry consecutive increasing scan ids and one small per-file
     aggregate gives each file's first id. Files split into blocks are numbered by
-    (block start, scan id) with a range-partitioned ranking instead.
+    (block start, scan id), each block on its own.
     """
     if not whole_files:
-        ranked = positions_within(scanned, ["file_path"], ["_block", "_row"], name="_position")
+        ranked = positions_within(scanned, ["file_path"], ["_block", "_row"], slice_by=F.col("_block"), name="_position")
         return ranked.select("file_path", (F.col("_position") - 1).alias("record_no"), "cells")
     firsts = scanned.groupBy("file_path").agg(F.min("_row").alias("_first"))
     return scanned.join(firsts, on="file_path").select(
@@ -112,9 +123,8 @@ def number_records(scanned: DataFrame, whole_files: bool = True) -> DataFrame:
 
 
 def header_names(cells: Column) -> Column:
-    """Header names of a header row: a leading byte-order mark dropped, empty cells left out."""
-    names = F.transform(cells, lambda x, i: F.when(i == 0, F.regexp_replace(x, "^\ufeff", "")).otherwise(x))
-    return F.filter(names, lambda x: x.isNotNull())
+    """Header names of a header row by place: a leading byte-order mark dropped, empty cells as ''."""
+    return F.transform(cells, lambda x, i: F.coalesce(F.when(i == 0, F.regexp_replace(x, "^\ufeff", "")).otherwise(x), F.lit("")))
 
 
 def missing_required(names: Column) -> Column:
