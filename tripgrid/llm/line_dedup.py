@@ -31,7 +31,8 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     """
     source = documents.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
     lines = F.split("text", "\n")
-    windows = source.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", F.explode(_windows(lines)).alias("w")).select("doc", "w.*")
+    # As a lambda's argument, the lines are split once and not again for every window.
+    windows = source.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", F.explode(F.get(F.transform(F.array(lines), _windows), F.lit(0))).alias("w")).select("doc", "w.*")
     firsts = windows.groupBy("window", "check").agg(F.count("*").alias("times"), F.min(F.struct("doc", "at")).alias("first")).where("times > 1").drop("times")
     later = windows.join(firsts, ["window", "check"]).where(F.struct("doc", "at") > F.col("first"))
     begin = F.when(F.col("doc") == F.col("first.doc"), F.greatest("at", F.col("first.at") + WINDOW)).otherwise(F.col("at"))
