@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tripgrid.operators import ingest
 from tripgrid.plans import landing as jobs
-from tripgrid.plans.ingestion import TripStore, ingest_requests, store_ledger, store_weekly_trips
+from tripgrid.plans.ingestion import TripStore, ingest_requests, store_ledger, store_trip_groups, store_weekly_trips
+from tripgrid.sources.tables import read_ingested
 
 GOOD_HEADER = "region,origin_coord,destination_coord,datetime,datasource"
 
@@ -135,6 +136,35 @@ def test_ingestion_outcomes_events_and_mart(spark, landing):
     assert ledger["i-bom"].finished_at is not None and ledger["i-bom"].started_at is not None
 
 
+def test_rerun_leaves_nothing_of_the_earlier_run(spark):
+    root, store = tempfile.mkdtemp(prefix="rerun-landing-"), TripStore(tempfile.mkdtemp(prefix="rerun-store-"))
+    requests = spark.createDataFrame([("007", "trips.csv")], "ingestion_id string, file_path string")
+    when = dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc)
+    may, june = (f"Turin,POINT (1 2),POINT (3 4),2018-{month}-07 11:00:00,y" for month in ("05", "06"))
+    sampled = [june] * 3
+    bad_point = june.replace("POINT (3 4)", "point")
+
+    def run(*records: str) -> tuple[str, list[int], int, int, int]:
+        # Made-up trips; every run finds another version of the file.
+        with open(os.path.join(root, "trips.csv"), "w", encoding="utf-8") as handle:
+            handle.write("\n".join([GOOD_HEADER, *records]) + "\n")
+        spark.catalog.clearCache()
+        (outcome,) = ingest_requests(spark, store, requests, root, requests.select("file_path"), when).collect()
+        raw, rejects = read_ingested(spark, store.raw), read_ingested(spark, store.rejects)
+        return (
+            outcome.status,
+            sorted(r.trip_datetime.month for r in raw.collect()) if raw else [],
+            rejects.count() if rejects else 0,
+            sum(r.trip_count for r in store_weekly_trips(spark, store).collect()),
+            sum(r.trip_count for r in store_trip_groups(spark, store).collect()),
+        )
+
+    assert run("Turin,nowhere,POINT (3 4),2018-05-07 11:00:00,y") == ("failed", [], 1, 0, 0)
+    assert run(*sampled, may, bad_point) == ("completed", [5, 6, 6, 6], 1, 4, 4)
+    assert run(*sampled) == ("completed", [6, 6, 6], 0, 3, 3)
+    assert run("Turin,nowhere,POINT (3 4),2018-05-07 11:00:00,y", june) == ("failed", [], 1, 0, 0)
+
+
 def test_classify_precedence_on_made_up_rows(spark):
     rows = [("f", 1, None, "POINT (1 2)", "POINT (1 2)", "2018-01-01 00:00:00", "s"),
             ("f", 2, "R", "POINT (1 2)", "POINT (1 2)", "bad", "s")]

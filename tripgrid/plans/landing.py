@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.operators import ingest
+from tripgrid.schemas import RAW_COLUMNS
 from tripgrid.session import configure, fresh_dir
 from tripgrid.sources import landing
+from tripgrid.sources.tables import read_raw, write_raw
 
 
 @dataclass
@@ -148,6 +150,17 @@ def stamp_lineage(
     return ingest.stamp_lineage(accepted, ingestion_id, ingested_at, base)
 
 
+def append_landed_trips(
+    spark: SparkSession, root: str, files: DataFrame, raw: DataFrame, ingestion_id: str, ingested_at
+) -> DataFrame:
+    """A new raw table with the trips of ``raw``, then those of all passing files, read back."""
+    table = fresh_dir(spark, "raw")
+    write_raw(raw, table)
+    ingestion = spark.createDataFrame([(ingestion_id,)], "ingestion_id string")
+    write_raw(stamp_lineage(spark, root, files, raw, ingestion_id, ingested_at), table, ingestions=ingestion)
+    return read_raw(spark, table).select(*RAW_COLUMNS)
+
+
 def file_validation_report(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     """One verdict per landed file: missing_columns, bad_point_sample or valid."""
     scan = scan_landing(spark, root, files)

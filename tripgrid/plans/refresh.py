@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tripgrid.operators import marts
 from tripgrid.operators.enrich import stage_trips
-from tripgrid.plans.ingestion import read_store_table
 from tripgrid.schemas import STAGED_COLUMNS
+from tripgrid.sources.tables import read_store_table
 
 PARTIAL_BUILDERS = {"groups": marts.trip_group_partials, "weekly": marts.weekly_trip_partials}
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +23,70 @@ def trip_month(ts_col: str = "trip_datetime"):
     return F.date_trunc("month", F.col(ts_col)).cast("date")
 
 
-def write_raw(df: DataFrame, root: str, files_per_month: int = 1) -> None:
-    """Append stamped trips to the raw table at ``root``.
+def read_store_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A store table, or None when nothing has been written there yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
 
-    The table is partitioned by ingestion_id, then trip_month, so a retry of one
-    ingestion overwrites exactly its own partitions (dynamic partition overwrite)
-    and trip-time filters prune whole months. Rows are clustered by month before
-    writing so each task writes few files (adaptive execution splits a hot month);
+
+def _load_log(root: str) -> str:
+    # Spark's readers of the table skip folders whose name starts with an underscore.
+    return f"{root.rstrip('/')}/_loads/log"
+
+
+def mark_loaded(ingestions: DataFrame, root: str, load: str | None = None) -> None:
+    """Make ``load`` the current load of the given ingestions; with none, they have no rows."""
+    load = load or _new_load()
+    ingestions.select("ingestion_id").distinct().withColumn("load", F.lit(load)).write.mode("append").parquet(_load_log(root))
+
+
+def _new_load() -> str:
+    # Later loads sort after earlier ones.
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def replace_ingestions(df: DataFrame, root: str, ingestions: DataFrame, partition_by: tuple[str, ...] = ("ingestion_id",)) -> None:
+    """Write ``df`` as all that the table at ``root`` holds of the given ingestions.
+
+    Partitions that ``df`` has rows for are overwritten. Rows of an earlier load in
+    other partitions stay on disk, but :func:`read_ingested` leaves them out, since
+    the table's load log names the current load of every ingestion. The log is written
+    last: a write that stops before it must be repeated.
+    """
+    load = _new_load()
+    (
+        df.withColumn("load", F.lit(load))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(root)
+    )
+    mark_loaded(ingestions, root, load)
+
+
+def read_ingested(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current rows of a table written by ingestion, or None when it has none yet."""
+    rows, log = read_store_table(spark, root), read_store_table(spark, _load_log(root))
+    if rows is None or log is None:
+        return rows
+    current = log.groupBy(F.col("ingestion_id").alias("of")).agg(F.max("load").alias("current"))
+    same = rows["ingestion_id"].eqNullSafe(current["of"]) & (rows["load"] == current["current"])
+    return rows.join(current, same, "left_semi").drop("load")
+
+
+def write_raw(df: DataFrame, root: str, files_per_month: int = 1, ingestions: DataFrame | None = None) -> None:
+    """Append stamped trips to the raw table at ``root``; known ingestions are replaced.
+
+    The table is partitioned by ingestion_id, then trip_month, so trip-time filters
+    prune whole months. Writing an ingestion again replaces all of its trips, also in
+    months that have none any more. ``ingestions`` names the ingestions written, by
+    default those that ``df`` has rows of. Rows are clustered by month before writing
+    so each task writes few files (adaptive execution splits a hot month);
     ``files_per_month`` instead fixes the number of files per month by a salt.
     """
     out = df.select(*RAW_COLUMNS).withColumn("trip_month", trip_month())
@@ -37,18 +97,13 @@ def write_raw(df: DataFrame, root: str, files_per_month: int = 1) -> None:
         # Rebalance: adaptive execution splits a hot (ingestion, month) into several
         # tasks and merges small ones, instead of one task per partition value.
         out = out.hint("rebalance", "ingestion_id", "trip_month")
-    (
-        out.sortWithinPartitions("ingestion_id", "trip_month", "trip_datetime")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingestion_id", "trip_month")
-        .parquet(root)
-    )
+    out = out.sortWithinPartitions("ingestion_id", "trip_month", "trip_datetime")
+    replace_ingestions(out, root, df if ingestions is None else ingestions, ("ingestion_id", "trip_month"))
 
 
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
     """The raw table at ``root`` with its partition columns (ingestion_id, trip_month)."""
-    return spark.read.parquet(root)
+    return read_ingested(spark, root)
 
 
 def _as_utc(value) -> dt.datetime:
@@ -94,6 +149,6 @@ def scan_layer(spark: SparkSession, root: str, layer: str = "raw", start=None, e
     """Raw or staged trips stored under ``root/<layer>``, with trip-time pruning or a row limit."""
     if layer not in ("raw", "staged"):
         raise ValueError("layer must be 'raw' or 'staged'")
-    table = spark.read.parquet(f"{root.rstrip('/')}/{layer}")
+    table = read_ingested(spark, f"{root.rstrip('/')}/{layer}")
     columns = RAW_COLUMNS if layer == "raw" else STAGED_COLUMNS
     return scan_trips(table, start, end, limit, columns)
