@@ -12,8 +12,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tripgrid.operators import ingest
+from tripgrid.plans import ingestion
 from tripgrid.plans import landing as jobs
 from tripgrid.plans.ingestion import TripStore, ingest_requests, store_ledger, store_trip_groups, store_weekly_trips
+from tripgrid.sources.landing import list_landing
 from tripgrid.sources.tables import read_ingested
 
 GOOD_HEADER = "region,origin_coord,destination_coord,datetime,datasource"
@@ -165,6 +167,38 @@ def test_rerun_leaves_nothing_of_the_earlier_run(spark):
     assert run("Turin,nowhere,POINT (3 4),2018-05-07 11:00:00,y", june) == ("failed", [], 1, 0, 0)
 
 
+def test_file_names_are_taken_literally(spark):
+    root = tempfile.mkdtemp(prefix="names-")
+    names = ["50%.csv", "a b+c.csv", "a%20b.csv", "c1.csv", "c[1].csv", "{d,e}.csv"]
+    for name in names:
+        with open(os.path.join(root, name), "w", encoding="utf-8") as handle:
+            handle.write(f"{GOOD_HEADER}\n{name},POINT (1 2),POINT (3 4),2018-05-07 11:00:00,y\n".replace("{d,e}", '"{d,e}"'))
+    assert sorted(r.file_path for r in list_landing(spark, root).collect()) == names
+    files = spark.createDataFrame([(i, name) for i, name in enumerate(names)], "file_id long, file_path string")
+    assert {r.file_path for r in jobs.validate_headers(spark, root, files).collect() if r.valid} == set(names)
+    assert sorted(r.file_path for r in jobs.read_trips_csv(spark, root, files).collect()) == names
+
+
+@pytest.mark.parametrize(("error", "status"), [(RuntimeError("disk full"), "failed"), (KeyboardInterrupt(), "running")])
+def test_status_of_a_run_that_breaks_or_stops(spark, landing, monkeypatch, error, status):
+    root, files = landing
+    store = TripStore(tempfile.mkdtemp(prefix="broken-"))
+    requests = spark.createDataFrame([("i-bom", "a/bom.csv"), ("i-clean", "a/clean.csv")], "ingestion_id string, file_path string")
+    when = dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc)
+
+    def stop(raw):
+        raise error
+
+    monkeypatch.setattr(ingestion, "stage_trips", stop)
+    with pytest.raises(type(error)):
+        ingest_requests(spark, store, requests, root, files.select("file_path"), when)
+    ledger = {r.id: r for r in store_ledger(spark, store, requests.withColumn("requested_at", F.lit(when)), None).collect()}
+    assert ledger["i-bom"].status == status and ledger["i-clean"].status == "failed"
+    if status == "failed":
+        assert "disk full" in ledger["i-bom"].error_message
+        assert read_ingested(spark, store.raw).count() == 0
+
+
 def test_classify_precedence_on_made_up_rows(spark):
     rows = [("f", 1, None, "POINT (1 2)", "POINT (1 2)", "2018-01-01 00:00:00", "s"),
             ("f", 2, "R", "POINT (1 2)", "POINT (1 2)", "bad", "s")]

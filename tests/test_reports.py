@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 from decimal import Decimal
 
@@ -89,6 +90,33 @@ def test_box_bounds_compare_with_exact_double_values(spark):
     assert reports.filter_bbox(trips, -88.0, 0.1, -87.0, 1.0).count() == 0
 
 
+def test_boxes_of_all_sizes_match_brute_force(spark):
+    # Made-up trips and boxes; many boxes span nearly the whole world, some only a point.
+    draw = random.Random(7)
+    places = [(draw.uniform(-180, 180), draw.uniform(-90, 90)) for _ in range(150)] + [(14.4 + draw.random() / 5, 50 + draw.random() / 5) for _ in range(150)]
+    places += [(10, 20), (-180, -90), (180, 90), (999.99999999, 99.99999999), (0, 0)]
+    points = [(Decimal(f"{lon:.8f}"), Decimal(f"{lat:.8f}")) for lon, lat in places]
+    start = dt.datetime(2024, 1, 2)
+    trips = [(i, "R", lon, lat, start + dt.timedelta(weeks=i % 5), "s") for i, (lon, lat) in enumerate(points)]
+    boxes = [(-180.0 + i / 7, -90.0 + i / 9, 180.0, 90.0) for i in range(40)]
+    boxes += [(-1e9, -1e9, 1e9, 1e9), (10.0, 20.0, 10.0, 20.0), (0.0, 0.0, 10.0, 20.0), (500.0, 0.0, 600.0, 1.0)]
+    for size in (0.003, 0.05, 0.3, 2.0, 11.0, 90.0):
+        boxes += [(lon, lat, lon + size, lat + size * draw.random()) for lon, lat in draw.choices(places, k=6)]
+        boxes += [(14.5 - size / 2, 50.1 - size / 2, 14.5 + size / 2, 50.1 + size / 2)]
+    schema = "request_id long, endpoint string, region string, min_lon double, min_lat double, max_lon double, max_lat double"
+    requests = spark.createDataFrame([(i, "weekly-average/bbox", None, *map(float, box)) for i, box in enumerate(boxes)], schema)
+    want = {}
+    for i, box in enumerate(boxes):
+        lo_lon, lo_lat, hi_lon, hi_lat = map(Decimal, map(float, box))
+        weeks = defaultdict(int)
+        for trip in trips:
+            if lo_lon <= trip[2] <= hi_lon and lo_lat <= trip[3] <= hi_lat:
+                weeks[trip[4]] += 1
+        want[i] = _average(list(weeks.values()))
+    got = {r.request_id: r.weekly_average for r in reports.answer_report_requests(requests, _trips(spark, trips)).collect()}
+    assert got == want
+
+
 def test_weekly_average_rounding_cases(spark):
     base = dt.datetime(2020, 1, 6)
     rows = [(i, "R", Decimal("1"), Decimal("1"), base + dt.timedelta(weeks=i), "s") for i in range(200)]

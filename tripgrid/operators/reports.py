@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions import mean_rounded_2dp, week_start
 from tripgrid.functions.numeric import double_to_8dp_bound
+from tripgrid.session import fresh_dir
 
 _EIGHT_DECIMALS = Decimal("0.00000001")
 # Stored coordinates never exceed these magnitudes (decimal(11,8) / decimal(10,8)),
@@ -238,14 +239,27 @@ def top_trip_groups(groups: DataFrame, k: int = 20) -> DataFrame:
 REGION_ENDPOINT = "weekly-average/region"
 BBOX_ENDPOINT = "weekly-average/bbox"
 
-# Grid levels (cell sides in degrees) used to pair boxes with trips; a box uses the
-# finest level at which it covers at most _MAX_CELLS_PER_BOX cells.
-_PAIRING_LEVELS = (1, 10, 1000)
-_MAX_CELLS_PER_BOX = 100
+# Stored coordinates count in units of 10**-8 degrees.
+_UNITS = 10**8
+# Sides of the grid cells that boxes are cut into: 0.01, 0.1, 1 and 10 degrees.
+_CELL_SIDES = [10**6, 10**7, 10**8, 10**9]
+# A box is cut down to the finest cells of which about this many lie side by side in it.
+_MOST_ACROSS = 100
+
+_BOX_KEYS = ["lo_lon_d", "hi_lon_d", "lo_lat_d", "hi_lat_d"]
+_BOX_BOUNDS = ["lo_lon", "hi_lon", "lo_lat", "hi_lat"]
+
+
+def _in_units(degrees: Column, limit: int = 1000) -> Column:
+    units = (degrees.cast("decimal(20,8)") * _UNITS).cast("long")
+    return F.greatest(F.least(units, F.lit(limit * _UNITS)), F.lit(-limit * _UNITS))
 
 
 def _exact_boxes(requests: DataFrame) -> DataFrame:
-    """Distinct boxes of the box requests, with bounds as exact 8-decimal values."""
+    """Distinct boxes of the box requests, with their exact bounds in units.
+
+    Latitudes are stored below 100 degrees, so bounds beyond that are moved there.
+    """
     boxes = requests.where(
         (F.col("endpoint") == BBOX_ENDPOINT)
         & F.col("min_lon").isNotNull()
@@ -259,87 +273,88 @@ def _exact_boxes(requests: DataFrame) -> DataFrame:
         F.greatest("min_lat", "max_lat").alias("hi_lat_d"),
     ).distinct()
     return boxes.select(
-        "lo_lon_d",
-        "hi_lon_d",
-        "lo_lat_d",
-        "hi_lat_d",
-        double_to_8dp_bound("lo_lon_d", "ceiling").alias("lo_lon"),
-        double_to_8dp_bound("hi_lon_d", "floor").alias("hi_lon"),
-        double_to_8dp_bound("lo_lat_d", "ceiling").alias("lo_lat"),
-        double_to_8dp_bound("hi_lat_d", "floor").alias("hi_lat"),
+        *_BOX_KEYS,
+        _in_units(double_to_8dp_bound("lo_lon_d", "ceiling")).alias("lo_lon"),
+        _in_units(double_to_8dp_bound("hi_lon_d", "floor")).alias("hi_lon"),
+        _in_units(double_to_8dp_bound("lo_lat_d", "ceiling"), 100).alias("lo_lat"),
+        _in_units(double_to_8dp_bound("hi_lat_d", "floor"), 100).alias("hi_lat"),
     )
 
 
-def _box_weekly_averages(boxes: DataFrame, trips: DataFrame, broadcast_cells: int = 500_000) -> DataFrame:
-    """Weekly average per box, pairing trips and boxes through a multi-level grid.
-
-    Each box is expanded to the cells it overlaps at the finest level where that is
-    at most 100 cells (so a whole-world box uses a handful of huge cells), and each
-    trip carries its cell at every level; the equi-join on (level, cell) pairs a
-    trip only with boxes near it, and the exact test follows. When the expanded
-    cells number at most ``broadcast_cells`` they are broadcast, so trips never
-    shuffle; only per-(box, week) partial counts do.
-    """
-    proper = boxes.where((F.col("lo_lon") <= F.col("hi_lon")) & (F.col("lo_lat") <= F.col("hi_lat")))
-    box_keys = ["lo_lon_d", "hi_lon_d", "lo_lat_d", "hi_lat_d"]
+def _box_cells(boxes: DataFrame) -> DataFrame:
+    """Boxes cut into grid cells that do not overlap: the largest that fit inside, and the
+    finest along the border (``inside`` false), which only partly belong to the box."""
+    extent = F.greatest(F.col("hi_lon") - F.col("lo_lon"), F.col("hi_lat") - F.col("lo_lat"))
+    finest = F.lit(_CELL_SIDES[-1])
+    for side in reversed(_CELL_SIDES[:-1]):
+        finest = F.when(extent <= side * _MOST_ACROSS, F.lit(side)).otherwise(finest)
+
+    def places(lo: str, hi: str) -> Column:
+        return F.explode(F.sequence(F.floor(F.col(lo) / F.col("side")), F.floor(F.col(hi) / F.col("side"))))
+
+    cut = (
+        boxes.select(*_BOX_BOUNDS)
+        .distinct()
+        .where((F.col("lo_lon") <= F.col("hi_lon")) & (F.col("lo_lat") <= F.col("hi_lat")))
+        .withColumn("finest", finest.cast("long"))
+        .withColumn("side", F.explode(F.array(*[F.lit(side).cast("long") for side in _CELL_SIDES])))
+        .where(F.col("side") >= F.col("finest"))
+        .withColumn("cell_lon", places("lo_lon", "hi_lon"))
+        .withColumn("cell_lat", places("lo_lat", "hi_lat"))
+    )
 
-    def first_last(lo: str, hi: str, level: int, limit: int) -> tuple[Column, Column]:
-        first = F.greatest(F.floor(F.col(lo) / level).cast("long"), F.lit(-limit // level).cast("long"))
-        last = F.least(F.floor(F.col(hi) / level).cast("long"), F.lit(limit // level).cast("long"))
-        return first, last
+    def fits(side: Column) -> Column:
+        """Whether the cell of this side that holds the row's cell lies inside the box."""
+        lon, lat = (F.floor(F.col(cell) * F.col("side") / side) * side for cell in ("cell_lon", "cell_lat"))
+        return (
+            (lon >= F.col("lo_lon"))
+            & (lon + side - 1 <= F.col("hi_lon"))
+            & (lat >= F.col("lo_lat"))
+            & (lat + side - 1 <= F.col("hi_lat"))
+        )
 
-    def cell_count(level: int) -> Column:
-        lon_first, lon_last = first_last("lo_lon", "hi_lon", level, 1000)
-        lat_first, lat_last = first_last("lo_lat", "hi_lat", level, 100)
-        return (lon_last - lon_first + 1) * (lat_last - lat_first + 1)
+    in_larger = (F.col("side") < _CELL_SIDES[-1]) & fits(F.col("side") * 10)
+    return (
+        cut.withColumn("inside", fits(F.col("side")))
+        .where(~in_larger & (F.col("inside") | (F.col("side") == F.col("finest"))))
+        .drop("finest")
+    )
 
-    level = F.lit(_PAIRING_LEVELS[-1])
-    for candidate in reversed(_PAIRING_LEVELS[:-1]):
-        level = F.when(cell_count(candidate) <= _MAX_CELLS_PER_BOX, F.lit(candidate)).otherwise(level)
-    leveled = proper.withColumn("level", level.cast("long"))
 
-    def level_range(lo: str, hi: str, limit: int) -> Column:
-        first = F.greatest(F.floor(F.col(lo) / F.col("level")).cast("long"), F.floor(F.lit(-limit) / F.col("level")).cast("long"))
-        last = F.least(F.floor(F.col(hi) / F.col("level")).cast("long"), F.floor(F.lit(limit) / F.col("level")).cast("long"))
-        return F.sequence(first, last)
+def _box_weekly_averages(boxes: DataFrame, trips: DataFrame) -> DataFrame:
+    """Weekly average per box, from trip counts per grid cell and week.
 
-    cells = (
-        leveled.withColumn("cell_lon", F.explode(level_range("lo_lon", "hi_lon", 1000)))
-        .withColumn("cell_lat", F.explode(level_range("lo_lat", "hi_lat", 100)))
-        .select("level", "cell_lon", "cell_lat", *box_keys, "lo_lon", "hi_lon", "lo_lat", "hi_lat")
-    )
-    trip_cells = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(lvl).cast("long").alias("level"),
-                    F.floor(F.col("origin_lon") / lvl).cast("long").alias("cell_lon"),
-                    F.floor(F.col("origin_lat") / lvl).cast("long").alias("cell_lat"),
-                )
-                for lvl in _PAIRING_LEVELS
-            ]
+    Cells inside a box add their counts, however many trips they hold; single trips are
+    compared only with boxes whose border crosses their cell. The cells of all boxes are
+    written first, so that Spark knows their size when it chooses how to join.
+    """
+    spark = boxes.sparkSession
+    cells_path = fresh_dir(spark, "box-cells")
+    _box_cells(boxes).write.parquet(cells_path)
+    cells = spark.read.parquet(cells_path)
+    located = (
+        trips.select(
+            _in_units(F.col("origin_lon")).alias("lon"),
+            _in_units(F.col("origin_lat")).alias("lat"),
+            week_start("trip_datetime").alias("week_start"),
+            F.explode(F.array(*[F.lit(side).cast("long") for side in _CELL_SIDES])).alias("side"),
         )
+        .withColumn("cell_lon", F.floor(F.col("lon") / F.col("side")))
+        .withColumn("cell_lat", F.floor(F.col("lat") / F.col("side")))
     )
-    inside = F.col("origin_lon").between(F.col("lo_lon"), F.col("hi_lon")) & F.col("origin_lat").between(
-        F.col("lo_lat"), F.col("hi_lat")
+    place = ["side", "cell_lon", "cell_lat"]
+    counts = located.groupBy(*place, "week_start").agg(F.count(F.lit(1)).alias("n"))
+    whole = counts.join(cells.where("inside"), on=place).select(*_BOX_BOUNDS, "week_start", "n")
+    in_box = F.col("lon").between(F.col("lo_lon"), F.col("hi_lon")) & F.col("lat").between(F.col("lo_lat"), F.col("hi_lat"))
+    border = (
+        located.join(cells.where("NOT inside"), on=place)
+        .where(in_box)
+        .select(*_BOX_BOUNDS, "week_start", F.lit(1).cast("long").alias("n"))
     )
-    keys = ["level", "cell_lon", "cell_lat"]
-    if cells.count() <= broadcast_cells:
-        located = trips.select("origin_lon", "origin_lat", week_start("trip_datetime").alias("week_start"),
-                               trip_cells.alias("c"), F.lit(1).alias("trips_here")).select("*", "c.*").drop("c")
-        matched = located.join(F.broadcast(cells), on=keys).where(inside)
-    else:
-        # Too many box cells to broadcast: trips collapse to counts per (point, week)
-        # (reloaded copies share a point) and both sides shuffle on the cell.
-        points = trips.groupBy("origin_lon", "origin_lat", week_start("trip_datetime").alias("week_start")).agg(
-            F.count(F.lit(1)).alias("trips_here")
-        )
-        located = points.select("*", trip_cells.alias("c")).select("*", "c.*").drop("c")
-        matched = located.join(cells, on=keys).where(inside)
-    weekly = matched.groupBy(*box_keys, "week_start").agg(F.sum("trips_here").alias("n"))
-    per_box = weekly.groupBy(*box_keys).agg(mean_rounded_2dp(F.sum("n"), F.count(F.lit(1))).alias("box_average"))
-    return boxes.select(*box_keys).join(per_box, on=box_keys, how="left").select(
-        *box_keys, F.coalesce("box_average", F.lit(0).cast("decimal(10,2)")).alias("box_average")
+    weekly = whole.unionByName(border).groupBy(*_BOX_BOUNDS, "week_start").agg(F.sum("n").alias("n"))
+    per_box = weekly.groupBy(*_BOX_BOUNDS).agg(mean_rounded_2dp(F.sum("n"), F.count(F.lit(1))).alias("box_average"))
+    return boxes.join(per_box, on=_BOX_BOUNDS, how="left").select(
+        *_BOX_KEYS, F.coalesce("box_average", F.lit(0).cast("decimal(10,2)")).alias("box_average")
     )
 
 

@@ -22,6 +22,7 @@ from tripgrid.schemas import REQUIRED_CSV_COLUMNS
 DEFAULT_WIDTH = 16
 
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
+_PATTERN_CHARACTER = re.compile(r"[\[\]{}*?\\]")
 
 
 def _normalised(path: str) -> str:
@@ -29,14 +30,26 @@ def _normalised(path: str) -> str:
     return _SCHEME.sub("", path).lstrip("/").rstrip("/")
 
 
-def relative_path(file_uri: Column, root: str) -> Column:
-    """The path of a file below ``root``, from the URI Spark reports for it."""
-    decoded = F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B"))
+def relative_path(file_uri: Column, root: str, encoded: bool = True) -> Column:
+    """The path of a file below ``root``, from the URI Spark reports for it.
+
+    File metadata has the URI percent-encoded; the binary-file source has it as it is.
+    """
+    decoded = F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B")) if encoded else file_uri
     without_scheme = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.\-]*:/*", "")
     prefix = _normalised(root) + "/"
     return F.when(without_scheme.startswith(prefix), without_scheme.substr(len(prefix) + 1, 1 << 30))
 
 
+def _paths(root: str, files: list[str]) -> list[str]:
+    """Full paths for a reader, which would take some characters of a name for a pattern."""
+    return [f"{root.rstrip('/')}/{_PATTERN_CHARACTER.sub(_escaped, f)}" for f in files]
+
+
+def _escaped(character: re.Match) -> str:
+    return "\\" + character[0]
+
+
 def list_landing(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """The files below ``root`` as (file_path, length, modified_at), listed by Spark.
 
@@ -51,7 +64,7 @@ def list_landing(spark: SparkSession, root: str, pattern: str = "*.csv") -> Data
         .select("path", "length", "modificationTime")
     )
     return listing.select(
-        relative_path(F.col("path"), root).alias("file_path"),
+        relative_path(F.col("path"), root, encoded=False).alias("file_path"),
         F.col("length"),
         F.col("modificationTime").alias("modified_at"),
     )
@@ -64,7 +77,7 @@ def header_width(spark: SparkSession, root: str, files: list[str]) -> int:
     """
     if not files:
         return DEFAULT_WIDTH
-    lines = spark.read.text([f"{root.rstrip('/')}/{f}" for f in files])
+    lines = spark.read.text(_paths(root, files))
     headers = lines.where(F.col("value").rlike("|".join(REQUIRED_CSV_COLUMNS)))
     return max(DEFAULT_WIDTH, headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 0)
 
@@ -87,14 +100,13 @@ def read_landed_records(
         schema = "file_path string, _block bigint, _row bigint, cells array<string>"
         return spark.createDataFrame([], schema)
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    paths = [f"{root.rstrip('/')}/{f}" for f in files]
     scanned = (
         spark.read.schema(schema)
         .option("header", "false")
         .option("multiLine", str(multi_line).lower())
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .csv(paths)
+        .csv(_paths(root, files))
         .select(
             relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
             F.col("_metadata.file_block_start").alias("_block"),
