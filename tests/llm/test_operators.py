@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripgrid.llm import fuse_filter
+from tripgrid.llm import fuse_filter, shingle_join
 from tripgrid.llm.exact_dedup import exact_duplicates
 from tripgrid.llm.language import identify_languages
 from tripgrid.llm.line_dedup import remove_repeated_passages
@@ -48,7 +48,9 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-def test_near_duplicates_equal_all_pairs(spark, texts):
+@pytest.mark.parametrize("at_once", [shingle_join._SHINGLES, 3000])
+def test_near_duplicates_equal_all_pairs(spark, texts, monkeypatch, at_once):
+    monkeypatch.setattr(shingle_join, "_SHINGLES", at_once)  # few at once: clusters are dealt out to several tasks
     sets = [shingles(t) for t in texts]
     label = list(range(len(sets)))
     for i, a in enumerate(sets):

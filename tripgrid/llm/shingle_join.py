@@ -32,8 +32,9 @@ _GROUPS = 128  # coordinates of a point
 _RARITY_BITS = 20  # shingles fall into 2**20 groups to tell rare ones from frequent ones
 _BLOCK = 4096  # groups that one row of the frequency table carries
 _BOX = 32  # points in a box of a page
-_PAGE = 4096  # documents of a page, or texts of a cluster, that one task compares at once
-_CLUSTER = 1024
+_PAGE = 4096  # documents of a page that one task compares at once
+_SHINGLES = 1 << 20  # shingles of a cluster that one task compares at once
+_SHORT = 1024  # shingles that a text counts for at least
 _FILTER_WORDS = 1 << 18  # of 64 bits
 _TEXTS = 1 << 22  # bytes of text that clusters are compared in
 
@@ -204,10 +205,10 @@ def _exact_links(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]
 
 
 def _in_slices(members: DataFrame, key: str, size: str, most: int) -> DataFrame:
-    """Deal groups of over ``most`` members out to tasks, one for each pair of slices.
+    """Deal groups whose ``size`` is over ``most`` out to tasks, one for each pair of slices.
 
     Every two members of a group meet in at least one task, and no task gets more than
-    about ``2 * most`` of them.
+    about ``2 * most`` of the size.
     """
     slices = F.greatest(F.lit(1), F.ceil(F.col(size) / most)).cast("int")
     own = F.pmod(F.xxhash64("doc"), slices).cast("int")
@@ -267,11 +268,12 @@ def near_duplicate_components(
         candidates = _in_slices(shared, "key", "members", _PAGE).mapInArrow(_page_links(percent), pair)
         clusters = components(work, candidates, "candidates")
 
-        sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
-        members = clusters.join(sizes, "component").select(F.col("node").alias("doc"), F.col("component").alias("cluster"), "members")
+        lengths = firsts.groupBy(F.col("doc").alias("node")).agg(F.sum("n").alias("n"))
+        sizes = clusters.join(lengths, "node").groupBy("component").agg(F.sum(F.greatest("n", F.lit(_SHORT))).alias("shingles"))
+        members = clusters.join(sizes, "component").select(F.col("node").alias("doc"), F.col("component").alias("cluster"), "shingles")
         members = work.save(members, "members")
         texts = _only_members(source, members).join(members, "doc")
-        links = _in_slices(texts, "cluster", "members", _CLUSTER).mapInArrow(_exact_links(width, percent), pair)
+        links = _in_slices(texts, "cluster", "shingles", _SHINGLES).mapInArrow(_exact_links(width, percent), pair)
         groups = components(work, links, "links")
 
         found = profiles.select("doc", "n", "mark").join(distinct, "mark", "left").join(groups, "node", "left")
