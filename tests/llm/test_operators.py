@@ -86,6 +86,22 @@ def test_repeated_passages_lose_later_lines(spark):
     assert found == {0: "a\nb\nc\nd", 1: "x\ny", 2: "b\nc", 3: None, 4: "", 5: "r\nr\nr", 6: ""}
 
 
+def test_repeated_sentences_within_lines_are_removed(spark):
+    texts = [
+        "Rain fell all day. The river rose! Was the bridge safe? Nobody knew.",
+        "Here is more. Rain fell all day. The river rose! Was the bridge safe?\nA new line.",
+        "Was it? Rain fell all day.  The river rose!\nWas the bridge safe? It was not.",
+        "One. Rain fell all day. The river rose! Was the bridge safe?",
+        "By J. R. R. Hill, e.g. here",
+        "To J. R. R. Hall, e.g. there",
+        "雨が降った。川が増えた。橋は無事か？誰も知らない。",
+        "新しい。雨が降った。川が増えた。橋は無事か？終わり。",
+    ]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    changed = {1: "Here is more.\nA new line.", 2: "Was it? It was not.", 3: "One.", 7: "新しい。終わり。"}
+    assert found == {**dict(enumerate(texts)), **changed}
+
+
 def test_page_text_without_surroundings():
     page = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><header>Site</header><nav><ul><li>Home</ul></nav>
     <div class="cookie-notice">We use cookies, a lot of them, on every page.</div><article><h1>Head &amp; line</h1><p>First <b>bold</b>

@@ -1,60 +1,91 @@
-"""Removal of repeated passages: three-line windows seen before are taken out."""
+"""Removal of repeated passages: windows of three sentences seen before are taken out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WINDOW = 3  # lines
+WINDOW = 3  # pieces
+#: Pieces end after line breaks and after the blanks behind a sentence. A full stop after
+#: a single letter or digit ends none: it belongs to initials, abbreviations and numbers.
+_PIECE_ENDS = (
+    r"(?<=[\n \t\u2019-\uffff])(?:(?<=\n)"  # most characters fail here at once
+    r"|(?<=[ \t])(?=\S)(?<=(?:(?<!(?<![\p{L}\p{N}])[\p{L}\p{N}])[.]|[!?…。！？।۔؟])[\"'”’»)\]]{0,2}[ \t]{1,8})"
+    r"|(?<=[。！？][」』”’）]{0,2})(?![。！？」』”’）\s])(?=.))"
+)
+_SEPARATOR = r"(\n|[ \t]*)\z"
 
 
-def _windows(lines: F.Column) -> F.Column:
-    """Hashes of every run of three lines, by the place of the first."""
-    starts = F.sequence(F.lit(1), F.size(lines) - WINDOW + 1)
-    hashes = F.transform(starts, lambda i: F.struct((i - 1).alias("at"), F.xxhash64(*[F.element_at(lines, (i + k).cast("int")) for k in range(WINDOW)]).alias("window"), F.hash(*[F.element_at(lines, (i + k).cast("int")) for k in range(WINDOW)]).alias("check")))
-    return F.when(F.size(lines) >= WINDOW, hashes).otherwise(F.array().cast("array<struct<at:int,window:bigint,check:int>>"))
+def _trimmed(piece: F.Column) -> F.Column:
+    """The piece without white space at its end; trimming more than blanks is slow."""
+    blanks = F.rtrim(piece)
+    return F.when(blanks.endswith("\n") | blanks.endswith("\t") | blanks.endswith("\r"), F.rtrim(piece, F.lit(" \t\r\n"))).otherwise(blanks)
+
+
+def _windows(pieces: F.Column) -> F.Column:
+    """Hashes of every run of three pieces, by the place of the first."""
+    starts = F.sequence(F.lit(1), F.size(pieces) - WINDOW + 1)
+    hashes = F.transform(starts, lambda i: F.struct((i - 1).alias("at"), F.xxhash64(*[F.element_at(pieces, (i + k).cast("int")) for k in range(WINDOW)]).alias("window"), F.hash(*[F.element_at(pieces, (i + k).cast("int")) for k in range(WINDOW)]).alias("check")))
+    return F.when(F.size(pieces) >= WINDOW, hashes).otherwise(F.array().cast("array<struct<at:int,window:bigint,check:int>>"))
+
+
+def _without(pieces: F.Column, removed: F.Column) -> F.Column:
+    """The text of all pieces outside the removed spans.
+
+    Where a span ends a line or the text, so does the piece before it.
+    """
+
+    def left(piece: F.Column, i: F.Column) -> F.Column:
+        span = F.get(F.filter(removed, lambda s: s["first"] == i + 1), F.lit(0))
+        ends_line = piece.endswith("\n") & (span["last"] < F.size(pieces) - 1)
+        ended = F.concat(F.regexp_replace(piece, _SEPARATOR, ""), F.regexp_extract(F.get(pieces, span["last"]), _SEPARATOR, 1))
+        return F.when(F.exists(removed, lambda s: i.between(s["first"], s["last"])), "").when(span.isNull() | ends_line, piece).otherwise(ended)
+
+    return F.array_join(F.transform(pieces, left), "")
 
 
 def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Take out every line that lies in a three-line window seen earlier.
+    """Take out every sentence that lies in a three-sentence window seen earlier.
 
-    Lines end at line breaks and are compared as they are. The first occurrence of a
-    window, by id and then by place, stays; of all later ones the covered lines are
-    merged and removed. Where an occurrence overlaps the first one of its window, in a
-    run of equal lines, only the lines after the first are removed.
+    Texts are cut into pieces at line breaks and at the ends of sentences; a line without
+    sentence marks is one piece. Pieces are compared without the white space at their end.
+    The first occurrence of a window, by id and then by place, stays; of all later ones the
+    covered pieces are merged and removed. Where an occurrence overlaps the first one of its
+    window, in a run of equal pieces, only the pieces after the first are removed.
 
-    Returns the id, text (the remaining lines), n_lines (before), n_removed and removed
-    (spans of removed lines as first and last place from 0). Texts with fewer than three
-    lines and null texts stay as they are. Rows that repeat an id count as copies of one
-    document and lose the same lines; rows with a null id come back unchanged. Other
+    Returns the id, text (the remaining pieces), n_pieces (before), n_removed and removed
+    (spans of removed pieces as first and last place from 0). Texts with fewer than three
+    pieces and null texts stay as they are. Rows that repeat an id count as copies of one
+    document and lose the same pieces; rows with a null id come back unchanged. Other
     columns are ignored.
     """
     source = documents.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
-    lines = F.split("text", "\n")
-    # As a lambda's argument, the lines are split once and not again for every window.
-    windows = source.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", F.explode(F.get(F.transform(F.array(lines), _windows), F.lit(0))).alias("w")).select("doc", "w.*")
+    pieces = F.split("text", _PIECE_ENDS)
+    compared = F.transform(pieces, _trimmed)
+    # As a lambda's argument, the text is split once and not again for every window.
+    windows = source.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", F.explode(F.get(F.transform(F.array(compared), _windows), F.lit(0))).alias("w")).select("doc", "w.*")
     firsts = windows.groupBy("window", "check").agg(F.count("*").alias("times"), F.min(F.struct("doc", "at")).alias("first")).where("times > 1").drop("times")
     later = windows.join(firsts, ["window", "check"]).where(F.struct("doc", "at") > F.col("first"))
     begin = F.when(F.col("doc") == F.col("first.doc"), F.greatest("at", F.col("first.at") + WINDOW)).otherwise(F.col("at"))
-    covered = later.select("doc", F.explode(F.sequence(begin, F.col("at") + WINDOW - 1)).alias("line"))
-    # Covered lines less their rank are equal along a run: runs become spans.
-    places = F.array_sort(F.collect_set("line"))
+    covered = later.select("doc", F.explode(F.sequence(begin, F.col("at") + WINDOW - 1)).alias("piece"))
+    # Places without a neighbour before or after them begin and end the spans.
+    places = F.array_sort(F.collect_set("piece"))
     removed = covered.groupBy("doc").agg(places.alias("places"))
     joined = source.join(removed, "doc", "left")
     places = F.col("places")
     firsts_of_runs = F.filter(places, lambda x, i: (i == 0) | (F.get(places, i - 1) != x - 1))
     lasts_of_runs = F.filter(places, lambda x, i: (i == F.size(places) - 1) | (F.get(places, i + 1) != x + 1))
     spans = F.arrays_zip(firsts_of_runs.alias("first"), lasts_of_runs.alias("last"))
-    kept = F.array_join(F.filter(lines, lambda x, i: ~F.exists("removed", lambda s: i.between(s["first"], s["last"]))), "\n")
+    kept = F.get(F.transform(F.array(pieces), lambda x: _without(x, F.col("removed"))), F.lit(0))
     return joined.withColumn("removed", F.coalesce(spans, F.array().cast("array<struct<first:int,last:int>>"))).select(
         F.col("doc").alias(id_column),
         F.when(F.size("removed") == 0, F.col("text")).otherwise(kept).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size(pieces), F.lit(0)).alias("n_pieces"),
         F.coalesce(F.size("places"), F.lit(0)).alias("n_removed"),
         "removed",
     )
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents, without the passages of three lines or more that came before."""
+    """All documents, without the passages of three sentences or more that came before."""
     return remove_repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
