@@ -57,55 +57,58 @@ class ToxicWords:
         hashes, place, counts = np.unique(words, return_inverse=True, return_counts=True)
         # A word that is as frequent in toxic texts as in others gets no weight: leave it out early.
         toxic = np.bincount(place, labels[texts], len(hashes))
+        named = dict(zip(hashes.tolist(), (counts / len(labels)).tolist()))
         common = (counts >= least) & (np.abs(toxic - counts * labels.mean()) / len(labels) >= sparsity / 2)
         kept = common[place]
         place, texts, hashes = (np.cumsum(common) - 1)[place[kept]], texts[kept], hashes[common]
-        swaps = self._swaps(hashes, place, texts, len(labels), terms)
+        swaps = self._swaps(hashes, named, terms)
         weights = self._fit(place, texts, labels, len(hashes), swaps, penalty, sparsity)
         # Sparsity also shrinks what it keeps: fit the kept words once more without it.
         chosen = np.flatnonzero(weights)
         number = np.full(len(hashes), -1)
         number[chosen] = np.arange(len(chosen))
         used = number[place] >= 0
-        swaps = [(a, b, share) for a, b, share in ((number[a] if a >= 0 else -1, number[b] if b >= 0 else -1, share) for a, b, share in swaps) if a >= 0 or b >= 0]
+        swaps = [(changes, share) for changes, share in (({number[i]: sign for i, sign in changes.items() if number[i] >= 0}, share) for changes, share in swaps) if changes]
         self.weights = self._fit(number[place[used]], texts[used], labels, len(chosen), swaps, penalty, 0.0)
         self.hashes = hashes[chosen]
 
     @staticmethod
-    def _swaps(hashes: np.ndarray, place: np.ndarray, texts: np.ndarray, number: int, terms: tuple[tuple[str, ...], ...]) -> list[tuple[int, int, float]]:
-        """Swapped terms and the share of texts that each swap applies to.
+    def _swaps(hashes: np.ndarray, named: dict[int, float], terms: tuple[tuple[str, ...], ...]) -> list[tuple[dict[int, int], float]]:
+        """What each swap of two terms changes, and the share of texts that it applies to.
 
-        A copy of a text differs in two words only, so its score differs by their weights.
-        A term that no text has is -1 and weighs nothing.
+        A copy of a text loses the word and stems of one term (1) and gains those of the
+        other (-1), so its score differs by the sum of all their weights. ``named`` has the
+        share of texts with each word.
         """
         found = []
         for group in terms:
-            group_hashes = _word_hashes(group)
-            at = np.searchsorted(hashes, group_hashes)
-            known = [int(i) if i < len(hashes) and hashes[i] == h else -1 for i, h in zip(at, group_hashes)]
-            for a in known:
-                if a >= 0:
-                    share = len(np.unique(texts[place == a])) / number
-                    found += [(a, b, share) for b in known if b != a]
+            shares = [named.get(int(h), 0.0) for h in _word_hashes(group)]
+            features = [{int(i) for i in np.flatnonzero(np.isin(hashes, x))} for x in word_and_stem_hashes(Words(pa.array([" ".join(group)]))).T]
+            for a, share in zip(features, shares):
+                changes = [{i: 1 if i in a else -1 for i in a ^ b} for b in features] if share else []
+                found += [(x, share) for x in changes if x]
         return found
 
-    def _fit(self, place: np.ndarray, texts: np.ndarray, labels: np.ndarray, size: int, swaps: list[tuple[int, int, float]], penalty: float, sparsity: float, steps: int = 300) -> np.ndarray:
+    def _fit(self, place: np.ndarray, texts: np.ndarray, labels: np.ndarray, size: int, swaps: list[tuple[dict[int, int], float]], penalty: float, sparsity: float, steps: int = 300) -> np.ndarray:
         """Accelerated proximal gradient on the logistic loss with both penalties."""
         weights = ahead = np.zeros(size)
         self.bias = bias_ahead = float(np.log(labels.mean() / (1 - labels.mean())))
-        left, right, share = (np.array(x) for x in zip(*swaps)) if swaps else (np.zeros(0, int),) * 3
+        sizes = np.array([len(changes) for changes, _ in swaps], int)
+        swap = np.repeat(np.arange(len(swaps)), sizes)
+        changed = np.array([i for changes, _ in swaps for i in changes], int)
+        sign = np.array([x for changes, _ in swaps for x in changes.values()], float)
+        strength = 2 * penalty * np.array([share for _, share in swaps], float)
         # A word's step is as long as the number of texts with it allows.
         frequency = np.bincount(place, minlength=size) / len(labels)
         width = np.bincount(texts, minlength=len(labels)).max(initial=1)
-        rate = 1 / (0.25 * frequency * min(width, 50) + 2 * penalty * np.bincount(np.append(left, right)[np.append(left, right) >= 0], minlength=size) + 1e-3)
+        rate = 1 / (0.25 * frequency * min(width, 50) + np.bincount(changed, (strength * sizes)[swap], size) + 1e-3)
         for step in range(steps):
             logits = bias_ahead + np.bincount(texts, ahead[place], len(labels))
             error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels) / len(labels)
             gradient = np.bincount(place, error[texts], size)
-            if len(left):
-                padded = np.append(ahead, 0.0)  # index -1: a term without weight
-                change = 2 * penalty * share * (padded[left] - padded[right])
-                gradient += (np.bincount(left % (size + 1), change, size + 1) - np.bincount(right % (size + 1), change, size + 1))[:size]
+            if len(swaps):
+                change = strength * np.bincount(swap, sign * ahead[changed], len(swaps))
+                gradient += np.bincount(changed, sign * change[swap], size)
             moved = ahead - rate * gradient
             new = np.sign(moved) * np.maximum(np.abs(moved) - rate * sparsity, 0)
             new_bias = bias_ahead - error.sum()
