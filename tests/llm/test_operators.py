@@ -110,6 +110,15 @@ def test_page_text_without_surroundings():
     assert main_text(None) == main_text("") == main_text("<nav>menu</nav>") == ""
 
 
+NAMED_PAGE_TEXT = "<p>The article has a first part, and it is long enough.</p><p>It has a second part, too.</p>"
+
+
+@pytest.mark.parametrize("opening", ['div class="content with-sidebar"', 'article class="post category-social"', 'div class="has-comments"', 'div class="page-header"'])
+def test_page_text_is_not_lost_by_a_class_name(opening):
+    page = f'<body><{opening}>{NAMED_PAGE_TEXT}<div class="comment-list"><p>Nice, thanks.</p></div><div id="ad-slot-3">Buy, now!</div></{opening.split()[0]}></body>'
+    assert main_text(page) == "The article has a first part, and it is long enough. It has a second part, too."
+
+
 def test_neighbours_equal_brute_force(spark):
     points = np.random.default_rng(1).standard_normal((300, 16))
     points[7] = points[3]

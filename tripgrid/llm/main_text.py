@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,30 +43,50 @@ _PUNCTUATION = re.compile(r"""[.,;:!?…。、，！？；：]""")
 _LEAST = 0.2  # of the strongest path
 
 
-def _is_boilerplate(tag: str, rest: str, within: list[tuple[str, bool]]) -> bool:
-    if tag in _NOT_CONTENT or (tag == "header" and not any(t in ("article", "main") for t, _ in within)):
-        return True
-    if tag in ("html", "body", "main") or "=" not in rest:
-        return False
-    names = " ".join("".join(x) for x in _NAMED.findall(rest)).lower()
-    return not _NOT_CONTENT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+# Words around the one that says what an element is: "comment-list", "with-sidebar".
+_GENERIC = {*"area bar block box btn button buttons container content form group icons inner item items label link links list outer panel posts section signup slot text unit wrap wrapper".split()}
+_ABOUT_OTHERS = {*"has hide is no show with without".split()}
+
+
+class _Element(NamedTuple):
+    number: int
+    tag: str
+    left_out: bool  # by its tag or that of an element around it
+    named: bool  # like boilerplate
+
 
+def _is_boilerplate(tag: str, within: list[_Element]) -> bool:
+    return tag in _NOT_CONTENT or (tag == "header" and not any(x.tag in ("article", "main") for x in within))
 
-def _blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text in order, with their paths; boilerplate left out."""
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they are boilerplate
-    blocks: list[tuple[tuple[str, ...], str]] = []
+
+def _is_named_boilerplate(tag: str, rest: str) -> bool:
+    """Whether a class, id or role, or the last word of one that is not generic, says so."""
+    if tag in ("html", "body", "main", "article") or "=" not in rest:
+        return False
+    for name in " ".join("".join(x) for x in _NAMED.findall(rest)).lower().split():
+        words = re.findall(r"[a-z]+", name)
+        while len(words) > 1 and words[-1] in _GENERIC:
+            words.pop()
+        if words and words[-1] in _NOT_CONTENT_NAMES and _ABOUT_OTHERS.isdisjoint(words):
+            return True
+    return False
+
+
+def _blocks(html: str) -> list[tuple[tuple[_Element, ...], str]]:
+    """The page's blocks of text in order, with the elements around them; boilerplate left out."""
+    stack: list[_Element] = []
+    blocks: list[tuple[tuple[_Element, ...], str]] = []
     parts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((tuple(tag for tag, _ in stack), text))
+            blocks.append((tuple(stack), text))
         parts.clear()
 
     at = 0
-    for found in _MARKUP.finditer(html):
-        if found.start() > at and not (stack and stack[-1][1]):
+    for number, found in enumerate(_MARKUP.finditer(html)):
+        if found.start() > at and not (stack and stack[-1].left_out):
             parts.append(html[at : found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
@@ -76,19 +97,30 @@ def _blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         end_block()
         if found["close"]:
-            if any(open_tag == tag for open_tag, _ in stack):
-                while stack.pop()[0] != tag:
+            if any(x.tag == tag for x in stack):
+                while stack.pop().tag != tag:
                     pass
             continue
-        if stack and (stack[-1][0] in _CLOSED_BY_BLOCKS or (stack[-1][0] == tag and tag in _CLOSED_BY_SAME)):
+        if stack and (stack[-1].tag in _CLOSED_BY_BLOCKS or (stack[-1].tag == tag and tag in _CLOSED_BY_SAME)):
             stack.pop()
-        outer = bool(stack) and stack[-1][1]
-        if not found["rest"].endswith("/") or tag not in _EMPTY:
-            stack.append((tag, outer or _is_boilerplate(tag, found["rest"], stack)))
-    if not (stack and stack[-1][1]):
+        left_out = bool(stack) and stack[-1].left_out
+        stack.append(_Element(number, tag, left_out or _is_boilerplate(tag, stack), _is_named_boilerplate(tag, found["rest"])))
+    if not (stack and stack[-1].left_out):
         parts.append(html[at:])
     end_block()
-    return blocks
+    return _without_named(blocks)
+
+
+def _without_named(blocks: list[tuple[tuple[_Element, ...], str]]) -> list[tuple[tuple[_Element, ...], str]]:
+    """Leave out elements named like boilerplate, but none with most of the paragraph text."""
+    sizes: dict[int, int] = defaultdict(int)
+    total = 0
+    for path, text in blocks:
+        if path and path[-1].tag == "p":
+            total += len(text)
+            for element in path:
+                sizes[element.number] += len(text)
+    return [(path, text) for path, text in blocks if not any(x.named and 2 * sizes[x.number] <= total for x in path)]
 
 
 def main_text(html: str | None) -> str:
@@ -96,17 +128,18 @@ def main_text(html: str | None) -> str:
     blocks = _blocks(html or "")
     if not blocks:
         return ""
+    paths = [tuple(x.tag for x in elements) for elements, _ in blocks]
     strength = [len(text) * (1 + len(_PUNCTUATION.findall(text))) ** 0.5 for _, text in blocks]
     smooth = [sum(strength[max(0, i - 1) : i + 2]) / len(strength[max(0, i - 1) : i + 2]) for i in range(len(blocks))]
     by_path: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for (path, _), value in zip(blocks, smooth):
+    for path, value in zip(paths, smooth):
         by_path[path].append(value)
     ratio = {path: sum(values) / len(values) for path, values in by_path.items()}
     # Headings, lists and paragraphs of one element belong together, unless it is the page.
     together: dict[tuple[str, ...], float] = defaultdict(float)
     for path, value in ratio.items():
         together[path[:-1]] = max(together[path[:-1]], value)
-    fused = [ratio[path] if path[-2:-1] in ((), ("html",), ("body",)) else together[path[:-1]] for path, _ in blocks]
+    fused = [ratio[path] if path[-2:-1] in ((), ("html",), ("body",)) else together[path[:-1]] for path in paths]
     return " ".join(text for (_, text), value in zip(blocks, fused) if value >= _LEAST * max(fused))
 
 
