@@ -110,6 +110,15 @@ def test_page_text_without_surroundings():
     assert main_text(None) == main_text("") == main_text("<nav>menu</nav>") == ""
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_page_text_keeps_short_lists_tables_and_quotations(element):
+    paragraph = "<p>" + "Some words, and more of them. " * 17 + "</p>"
+    inner = "<ul>" + "<li>A short item of the list</li>" * 5 + "</ul><table><tr><td>Cell</td></tr></table><blockquote><p>Quoted.</p></blockquote>"
+    page = f"<body><div><ul>{'<li>Menu</li>' * 8}</ul></div><{element}>{paragraph * 3}{inner}{paragraph * 2}</{element}></body>"
+    text = main_text(page)
+    assert text.count("A short item of the list") == 5 and "Cell Quoted." in text and "Menu" not in text
+
+
 NAMED_PAGE_TEXT = "<p>The article has a first part, and it is long enough.</p><p>It has a second part, too.</p>"
 
 

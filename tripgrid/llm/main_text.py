@@ -4,8 +4,8 @@ A page falls into blocks of text, each with the path of tags from the root to it
 of an article share few paths and hold long, punctuated text; menus and notices have many
 short blocks. For every path the text length and punctuation per block are aggregated,
 smoothed over neighbouring blocks, fused with those of other paths in the same element, and
-paths above a threshold are content. Elements whose tag, class, id or role says that they are
-not part of an article are left out first.
+paths above a threshold are content, with all else in the elements that hold them. Elements
+whose tag, class, id or role says that they are not part of an article are left out first.
 """
 
 from __future__ import annotations
@@ -140,7 +140,17 @@ def main_text(html: str | None) -> str:
     for path, value in ratio.items():
         together[path[:-1]] = max(together[path[:-1]], value)
     fused = [ratio[path] if path[-2:-1] in ((), ("html",), ("body",)) else together[path[:-1]] for path in paths]
-    return " ".join(text for (_, text), value in zip(blocks, fused) if value >= _LEAST * max(fused))
+    chosen = [value >= _LEAST * max(fused) for value in fused]
+    # All inside an article stays: an article element, or one with much text in paragraphs of its own.
+    own: dict[int, int] = defaultdict(int)
+    articles = set()
+    for (elements, text), is_chosen in zip(blocks, chosen):
+        if is_chosen:
+            articles.update(x.number for x in elements if x.tag == "article")
+            if len(elements) > 1 and elements[-1].tag == "p" and elements[-2].tag not in ("html", "body"):
+                own[elements[-2].number] += len(text)
+    articles.update(number for number, size in own.items() if size >= _LEAST * max(own.values()))
+    return " ".join(text for (elements, text), is_chosen in zip(blocks, chosen) if is_chosen or any(x.number in articles for x in elements))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
