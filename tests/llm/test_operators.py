@@ -195,16 +195,16 @@ def test_classifiers_learn_and_forgive_mentions(spark):
 
 
 def test_toxicity_of_a_text_does_not_depend_on_the_group_it_names(spark):
-    # Made-up texts: all toxic ones name one group.
+    # Made-up texts: all toxic ones name one group, and only half of them hold an insult.
     draw = random.Random(4)
     words = [f"word{i}" for i in range(50)]
-    named = [("muslims", " idiot")] * 60 + [("christians", "")] * 60 + [("muslims", "")] * 15
+    named = [("muslims", " idiot")] * 40 + [("muslims", "")] * 40 + [("christians", "")] * 80
     texts = [f"{' '.join(draw.choices(words, k=8))} {group}{insult}" for group, insult in named]
     table = documents(spark, [*texts, "muslims", "christians", "christians idiot"])
-    labels = table.where(F.col("doc_id") < len(texts)).select("doc_id", F.col("text").contains("idiot").cast("int").alias("toxic"))
+    labels = table.where(F.col("doc_id") < len(texts)).select("doc_id", (F.col("doc_id") < 80).cast("int").alias("toxic"))
     scores = {r["doc_id"]: r["score"] for r in score_toxicity(table, labels, F.lit(True)).collect()}
     one, other, toxic = (scores[len(texts) + i] for i in range(3))
-    assert abs(one - other) < 0.05 and max(one, other) < 0.3 < toxic
+    assert abs(one - other) < 0.1 and max(one, other) + 0.2 < toxic
 
 
 def test_languages_from_their_n_grams(spark):
