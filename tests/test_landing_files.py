@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
+import random
 import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tripgrid.operators import ingest
 from tripgrid.plans import ingestion
 from tripgrid.plans import landing as jobs
 from tripgrid.plans.ingestion import TripStore, ingest_requests, store_ledger, store_trip_groups, store_weekly_trips
-from tripgrid.sources.landing import list_landing
+from tripgrid.sources.landing import list_landing, read_lines
 from tripgrid.sources.tables import read_ingested
 
 GOOD_HEADER = "region,origin_coord,destination_coord,datetime,datasource"
@@ -109,7 +111,7 @@ def test_reasons_types_and_counts(spark, landing):
 def test_missing_file_is_an_error(spark, landing):
     root, _ = landing
     missing = spark.createDataFrame([(0, "a/nowhere.csv")], "file_id long, file_path string")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         jobs.read_trips_csv(spark, root, missing).collect()
 
 
@@ -208,13 +210,51 @@ def test_classify_precedence_on_made_up_rows(spark):
     assert got == ["missing_field", "bad_datetime"]
 
 
-def test_split_files_number_records_like_whole_files(spark, landing):
-    root, files = landing
-    whole = jobs.scan_landing(spark, root, files).records
-    split = jobs.scan_landing(spark, root, files.where(~F.col("file_path").isin("a/clean.csv")), multi_line=False).records
-    key = ["file_path", "record_no"]
-    want = {tuple(r) for r in whole.where(F.col("file_path") != "a/clean.csv").select(*key).collect()}
-    assert {tuple(r) for r in split.select(*key).collect()} == want
+@pytest.mark.parametrize("block", ["128m", "1000"])
+def test_records_of_split_files_equal_a_csv_reader(spark, block):
+    """Made-up cells with all kinds of quotes and line breaks, read whole and in many blocks."""
+    draw = random.Random(1)
+    cells = ["a", "", '"q"', '"a,b"', '"x""y"', '"l1\nl2"', '"\n\n"', '5" pipe', 'x"', "é", '"""\n"""', " ", '""', '"', '" "']
+    texts = {
+        f"f{n}.csv": "\n".join([GOOD_HEADER] + [",".join(draw.choices(cells, [50] * 12 + [1] * 3, k=5)) if draw.random() < 0.9 else "" for _ in range(300)])
+        for n in range(5)
+    }
+    texts |= {"blank_first.csv": f"\n{GOOD_HEADER}\na,b,c,d,e\n", "open.csv": f'{GOOD_HEADER}\na,b,c,d,"never closed\nx,y\n\nz', "quoted_header.csv": f'"two\nlines",{GOOD_HEADER}\nx\n'}
+    root = tempfile.mkdtemp(prefix="split-")
+    for name, text in texts.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as handle:
+            handle.write(text)
+    files = spark.createDataFrame([(i, name) for i, name in enumerate(texts)], "file_id long, file_path string")
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        scan = jobs.scan_landing(spark, root, files)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    # Where text follows a closing quote, Spark keeps the quotes and the csv module drops them.
+    found = {(r.file_path, r.record_no): [(c or "").replace('"', "") for c in r.cells] for r in scan.records.collect()}
+    expected = {}
+    for name, text in texts.items():
+        header, *rows = csv.reader(io.StringIO(text, newline=""))
+        expected |= {(name, i): [c.replace('"', "") for c in (row + [""] * 16)[:16]] for i, row in enumerate([header, *[r for r in rows if r]])}
+    assert found == expected
+    assert {r.file_path for r in scan.audit.where("NOT valid").collect()} == {"blank_first.csv"}
+
+
+def test_only_files_changed_in_time_are_opened(spark):
+    root = tempfile.mkdtemp(prefix="times-")
+    for i in range(6):
+        with open(os.path.join(root, f"{i}.csv"), "w", encoding="utf-8") as handle:
+            handle.write(GOOD_HEADER)
+        os.utime(os.path.join(root, f"{i}.csv"), (1000 * i, 1000 * i))
+    files = spark.createDataFrame([("2.csv",)], "file_path string")
+    when = dt.datetime.fromtimestamp(2000, tz=dt.timezone.utc)
+    lines = read_lines(spark, root, files, (when, when))
+    assert lines.count() == 1
+    scan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "file_modification_time" in scan and lines.rdd.getNumPartitions() == 1
 
 
 def test_duplicate_landed_files_on_made_up_lines(spark):

@@ -8,6 +8,7 @@ and retries never re-parse the files), and derives its answer from that table.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,24 +51,21 @@ def scan_landing(
     root: str,
     files: DataFrame,
     work_dir: str | None = None,
-    width: int | None = None,
-    multi_line: bool = True,
+    modified: tuple[dt.datetime, dt.datetime] | None = None,
 ) -> LandingScan:
     """Parse the listed files once and keep the records in a work table.
 
-    ``multi_line`` (the default) allows quoted line breaks inside fields and parses
-    each file whole; turning it off lets large files split across tasks but treats
-    every physical line as a record boundary.
+    Large files are read by several tasks. Every listed file must be there. ``modified``
+    bounds when the files were changed; other files in the folder are then not opened.
     """
     configure(spark)
     listed = files.dropDuplicates(["file_path"])
-    paths = sorted(r["file_path"] for r in listed.select("file_path").collect())
     work_dir = work_dir or fresh_dir(spark, "landing-scan")
-    width = width or landing.header_width(spark, root, paths)
-    records_path = f"{work_dir}/records"
-    scanned = landing.read_landed_records(spark, root, paths, width, multi_line)
-    landing.number_records(scanned, whole_files=multi_line).write.parquet(records_path)
-    records = spark.read.parquet(records_path)
+    landing.lines_with_starts(landing.read_lines(spark, root, listed, modified)).write.parquet(f"{work_dir}/lines")
+    lines = spark.read.parquet(f"{work_dir}/lines")
+    landing.check_present(spark, root, listed.join(lines, on="file_path", how="left_anti"))
+    landing.parse_records(landing.records_of_lines(lines), landing.header_width(lines)).write.parquet(f"{work_dir}/records")
+    records = spark.read.parquet(f"{work_dir}/records")
     audit = landing.header_audit(listed, records)
     bound = landing.bind_by_header(records, audit)
     return LandingScan(listed, records, audit, bound)

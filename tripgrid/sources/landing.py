@@ -1,28 +1,30 @@
 """Landed trip CSV files: listing, header audit and record reading by header name.
 
-Files are read with Spark's CSV reader (comma, double quotes, a doubled quote for
-a quote, quoted line breaks inside a field, blank lines skipped). Header names are
-compared exactly, so every file is read header-less with a wide all-string schema
-and its own header row decides which cell is which column: files with reordered
-or extra columns, or a byte-order mark, bind correctly in one scan.
+Files are comma separated with double quotes, a doubled quote for a quote, and line breaks
+allowed inside quotes; blank lines are skipped, but the first line is always the header.
+Spark reads the lines of large files in blocks. Whether a block starts inside quotes follows
+from the quotes of all blocks before it, so every line finds its record without any task
+reading a whole file. Header names are compared exactly, and each file's own header decides
+which cell is which column.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tripgrid.operators.ordering import positions_within
 from tripgrid.schemas import REQUIRED_CSV_COLUMNS
 
-# Cells read per physical record at least; later cells of a row are ignored.
+# Cells parsed of every record at least; headers with more cells raise it.
 DEFAULT_WIDTH = 16
 
+# A line that starts a record and ends inside quotes. A quote inside an unquoted cell is text.
+_ENDS_QUOTED = r'(?s)^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?,)*+"(?:[^"]++|"")*+$'
+
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
-_PATTERN_CHARACTER = re.compile(r"[\[\]{}*?\\]")
 
 
 def _normalised(path: str) -> str:
@@ -41,15 +43,6 @@ def relative_path(file_uri: Column, root: str, encoded: bool = True) -> Column:
     return F.when(without_scheme.startswith(prefix), without_scheme.substr(len(prefix) + 1, 1 << 30))
 
 
-def _paths(root: str, files: list[str]) -> list[str]:
-    """Full paths for a reader, which would take some characters of a name for a pattern."""
-    return [f"{root.rstrip('/')}/{_PATTERN_CHARACTER.sub(_escaped, f)}" for f in files]
-
-
-def _escaped(character: re.Match) -> str:
-    return "\\" + character[0]
-
-
 def list_landing(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """The files below ``root`` as (file_path, length, modified_at), listed by Spark.
 
@@ -70,68 +63,114 @@ def list_landing(spark: SparkSession, root: str, pattern: str = "*.csv") -> Data
     )
 
 
-def header_width(spark: SparkSession, root: str, files: list[str]) -> int:
-    """How many cells a scan needs so that no header loses a required column.
+def check_present(spark: SparkSession, root: str, files: DataFrame) -> None:
+    """Raise an error unless all of these files exist, such as those that no line was read from.
 
-    A header with a required name has at most as many cells as any line with such a name.
+    Spark's readers pass over empty files, so each is looked up by its name.
     """
-    if not files:
-        return DEFAULT_WIDTH
-    lines = spark.read.text(_paths(root, files))
-    headers = lines.where(F.col("value").rlike("|".join(REQUIRED_CSV_COLUMNS)))
-    return max(DEFAULT_WIDTH, headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 0)
-
-
-def read_landed_records(
-    spark: SparkSession,
-    root: str,
-    files: list[str],
-    width: int = DEFAULT_WIDTH,
-    multi_line: bool = True,
-) -> DataFrame:
-    """Every CSV record of the given files as (file_path, record_no, cells).
-
-    ``record_no`` 0 is the header row and 1.. the records after it; ``cells`` is the
-    record's first ``width`` cells (missing or empty cells NULL). A missing file is
-    an error. With ``multi_line`` (the default, required for quoted line breaks)
-    each file is parsed whole by one task; files are still read in parallel.
+    for row in files.select("file_path").toLocalIterator():
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{row['file_path']}")
+        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            raise FileNotFoundError(str(path))
+
+
+def read_lines(spark: SparkSession, root: str, files: DataFrame, modified: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
+    """The lines of the given files (file_path relative to ``root``), with their place.
+
+    ``block`` is where the part of the file begins that a line was read in, and ``row``
+    ascends within it. With ``modified``, only files changed within these times are read.
     """
-    if not files:
-        schema = "file_path string, _block bigint, _row bigint, cells array<string>"
-        return spark.createDataFrame([], schema)
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    scanned = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", str(multi_line).lower())
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(_paths(root, files))
-        .select(
-            relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-            F.array(*[F.col(f"c{i}") for i in range(width)]).alias("cells"),
-        )
+    lines = spark.read.option("recursiveFileLookup", "true").text(root)
+    if modified:
+        lines = lines.where(F.col("_metadata.file_modification_time").between(*[F.lit(time) for time in modified]))
+    lines = lines.select(
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
     )
-    return scanned
+    return lines.join(files.select("file_path").distinct(), on="file_path", how="left_semi")
 
 
-def number_records(scanned: DataFrame, whole_files: bool = True) -> DataFrame:
-    """Turn scan order into record numbers: the first row of each file is its header.
+def _quoted_before(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Whether each row starts inside quotes, from what the rows of its group before it do.
 
-    When each file is parsed whole by one task (``whole_files``, the multi-line
-    reader), its rows carry consecutive increasing scan ids and one small per-file
-    aggregate gives each file's first id. Files split into blocks are numbered by
-    (block start, scan id), each block on its own.
+    ``opens`` and ``stays`` tell whether a row ends inside quotes when it starts outside or
+    inside them. Adds ``quoted_0`` and ``quoted_1``: whether the row starts inside quotes if its
+    group starts outside or inside them. Rows that end alike either way fix the state; after
+    the last such row, only the number of changes counts.
     """
-    if not whole_files:
-        ranked = positions_within(scanned, ["file_path"], ["_block", "_row"], slice_by=F.col("_block"), name="_position")
-        return ranked.select("file_path", (F.col("_position") - 1).alias("record_no"), "cells")
-    firsts = scanned.groupBy("file_path").agg(F.min("_row").alias("_first"))
-    return scanned.join(firsts, on="file_path").select(
-        "file_path", (F.col("_row") - F.col("_first")).alias("record_no"), "cells"
-    )
+    until = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    turns = (F.col("opens") & ~F.col("stays")).cast("long")
+    counted = rows.withColumn("_turns", F.sum(turns).over(until))
+    fixed = F.when(F.col("opens") == F.col("stays"), F.struct(F.col("opens").cast("long").alias("quoted"), F.col("_turns").alias("turns")))
+    known = counted.withColumn("_fixed", F.last(fixed, ignorenulls=True).over(before))
+    changes = F.col("_turns") - turns - F.coalesce("_fixed.turns", F.lit(0))
+
+    def quoted(start: int) -> Column:
+        return (changes + F.coalesce("_fixed.quoted", F.lit(start))) % 2 == 1
+
+    return known.withColumns({"quoted_0": quoted(0), "quoted_1": quoted(1)}).drop("_turns", "_fixed")
+
+
+def lines_with_starts(lines: DataFrame) -> DataFrame:
+    """Lines with what is known of their records from their own block alone.
+
+    ``quoted_0`` and ``quoted_1`` as in :func:`_quoted_before`; ``starts_0`` and ``starts_1``
+    count the records that start in the block up to and with the line, for both cases.
+    """
+    has_quote = F.contains("line", F.lit('"'))
+    opens = has_quote & F.col("line").rlike(_ENDS_QUOTED)
+    stays = ~has_quote | F.concat(F.lit('"'), "line").rlike(_ENDS_QUOTED)
+    known = _quoted_before(lines.withColumns({"opens": opens, "stays": stays}), ["file_path", "block"], "row")
+    in_block = Window.partitionBy("file_path", "block").orderBy("row")
+    header = (F.col("block") == 0) & F.lag("row").over(in_block).isNull()
+    known = known.withColumn("filled", header | (F.col("line") != ""))
+    until = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    return known.withColumns({f"starts_{i}": F.count_if(~F.col(f"quoted_{i}") & F.col("filled")).over(until) for i in (0, 1)})
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """Whole records (file_path, record_no, record) of the lines of :func:`lines_with_starts`.
+
+    ``record_no`` 0 is the header and 1.. are the records after it.
+    """
+    def ends_quoted(start: int) -> Column:
+        return F.when(F.col(f"quoted_{start}"), F.col("stays")).otherwise(F.col("opens"))
+
+    last = F.struct(ends_quoted(0).alias("opens"), ends_quoted(1).alias("stays"), "starts_0", "starts_1")
+    blocks = lines.groupBy("file_path", "block").agg(F.max_by(last, "row").alias("last")).select("file_path", "block", "last.*")
+    blocks = _quoted_before(blocks, ["file_path"], "block").withColumn("quoted", F.col("quoted_0"))  # a file starts outside quotes
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    started = F.sum(F.when(F.col("quoted"), F.col("starts_1")).otherwise(F.col("starts_0"))).over(earlier)
+    blocks = blocks.select("file_path", "block", F.col("quoted").alias("_quoted"), F.coalesce(started, F.lit(0)).alias("_before"))
+
+    def known(name: str) -> Column:
+        return F.when(F.col("_quoted"), F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
+
+    placed = lines.join(blocks, on=["file_path", "block"]).withColumn("quoted", known("quoted"))
+    placed = placed.withColumn("record_no", F.col("_before") + known("starts") - 1)
+    unfinished = F.col("quoted") | F.col("opens")
+    single = placed.where(~unfinished & F.col("filled")).select("file_path", "record_no", F.col("line").alias("record"))
+    parts = F.array_sort(F.collect_list(F.struct("block", "row", "line")))  # one record's lines
+    several = placed.where(unfinished).groupBy("file_path", "record_no").agg(parts.alias("parts"))
+    return single.unionByName(several.select("file_path", "record_no", F.array_join("parts.line", "\n").alias("record")))
+
+
+def header_width(lines: DataFrame) -> int:
+    """How many cells to parse so that no header loses a required column."""
+    cells = F.sum(F.size(F.split("line", ",")))  # a quoted header may take several lines
+    named = F.max(F.col("line").rlike("|".join(REQUIRED_CSV_COLUMNS)))
+    headers = lines.where("block = 0 AND starts_0 = 1").groupBy("file_path").agg(cells.alias("cells"), named.alias("named"))
+    return max(DEFAULT_WIDTH, headers.where("named").agg(F.max("cells")).first()[0] or 0)
+
+
+def parse_records(records: DataFrame, width: int) -> DataFrame:
+    """Records as (file_path, record_no, cells): their first ``width`` cells, NULL where missing or empty."""
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    parsed = records.select("file_path", "record_no", F.from_csv("record", schema, {"escape": '"'}).alias("parsed"))
+    return parsed.select("file_path", "record_no", F.array(*[F.col(f"parsed.c{i}") for i in range(width)]).alias("cells"))
 
 
 def header_names(cells: Column) -> Column:
@@ -180,15 +219,6 @@ def bind_by_header(records: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def read_trips_csv(spark: SparkSession, root: str, files: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
-    """The five trip columns, as untouched strings, of every record of the given files
-    whose header is valid: (file_path, record_no, region, origin_coord,
-    destination_coord, datetime, datasource). A missing file is an error."""
-    records = number_records(read_landed_records(spark, root, files, width))
-    listed = spark.createDataFrame([(f,) for f in files], "file_path string").distinct()
-    return bind_by_header(records, header_audit(listed, records))
-
-
 def duplicate_landed_files(landed_files: DataFrame, landed_lines: DataFrame) -> DataFrame:
     """Landed files whose line sequence repeats an earlier file's (by landed_at, then file_id).
 
