@@ -20,7 +20,7 @@ from tripgrid.plans.refresh import backfill_partials, refresh_partials, refresh_
 from tripgrid.schemas import RAW_COLUMNS, STAGED_COLUMNS
 from tripgrid.session import configure, fresh_dir
 from tripgrid.sources.landing import duplicate_landed_files
-from tripgrid.sources.tables import load_table, read_raw, scan_trips as scan_raw, write_raw as write_raw_table
+from tripgrid.sources.tables import load_table, read_ingested, read_raw, scan_trips as scan_raw, write_raw as write_raw_table
 
 UTC = dt.timezone.utc
 # Mark separating the "earlier" and "later" loads in the incremental-refresh jobs.
@@ -400,10 +400,10 @@ def failed_load_leftovers_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def refresh_staged_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage loads up to the mark, then refresh once: stage what came later and merge it by id."""
     raw = _raw(spark, tables_dir)
-    root = fresh_dir(spark, "staged-refresh")
-    stage_trips(raw.where(F.col("ingested_at") <= F.lit(REFRESH_MARK))).write.parquet(f"{root}/v0")
-    current = refresh_staged(spark, raw, f"{root}/v0", f"{root}/v1")
-    return spark.read.parquet(current).select(
+    table = fresh_dir(spark, "staged-refresh")
+    refresh_staged(spark, raw.where(F.col("ingested_at") <= F.lit(REFRESH_MARK)), table)
+    refresh_staged(spark, raw, table)
+    return read_ingested(spark, table).select(
         "id", "ingestion_id", "region", "trip_datetime", "datasource", "ingested_at", "origin_grid",
         "destination_grid", "time_bucket", "week_start",
     )

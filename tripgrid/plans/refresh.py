@@ -14,24 +14,35 @@ from pyspark.sql import functions as F
 from tripgrid.operators import marts
 from tripgrid.operators.enrich import stage_trips
 from tripgrid.schemas import STAGED_COLUMNS
-from tripgrid.sources.tables import read_store_table
+from tripgrid.session import fresh_dir
+from tripgrid.sources.tables import read_ingested, read_store_table, replace_ingestions
 
 PARTIAL_BUILDERS = {"groups": marts.trip_group_partials, "weekly": marts.weekly_trip_partials}
 
 
-def refresh_staged(spark: SparkSession, raw: DataFrame, current_path: str, next_path: str) -> str:
+def refresh_staged(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Stage raw rows loaded after the staged table's mark and merge them in by id.
 
-    The merged table is written to ``next_path`` (never over the table being read);
-    the path of the table to use afterwards is returned. With nothing new, the
-    current table stays in use unchanged.
+    Only the ingestions that have such rows, or hold rows with the same ids, are written
+    anew; with nothing new, nothing is. Returns the ingestions written (ingestion_id).
     """
-    current = spark.read.parquet(current_path)
-    updates = stage_trips(marts.new_since(raw, current))
-    if updates.isEmpty():
-        return current_path
-    marts.upsert_staged(current.select(*STAGED_COLUMNS), updates).write.parquet(next_path)
-    return next_path
+    current = read_ingested(spark, path)
+    updates = stage_trips(marts.new_since(raw.where(F.col("ingested_at").isNotNull()), current))
+    changed = updates.select("ingestion_id")
+    if current is not None:
+        current = current.select(*STAGED_COLUMNS)
+        first, last = updates.select(F.min("id"), F.max("id")).first()
+        # New ids lie above all earlier ones as a rule, so this reads next to nothing.
+        replaced = current.where(F.col("id").between(first, last)) if last is not None else current.limit(0)
+        changed = changed.union(replaced.join(updates.select("id"), on="id", how="left_semi").select("ingestion_id"))
+    work = fresh_dir(spark, "refreshed-ingestions")
+    changed.distinct().write.parquet(work)
+    changed = spark.read.parquet(work)
+    if not changed.isEmpty():
+        if current is not None:
+            updates = marts.upsert_staged(current.join(changed, on="ingestion_id", how="left_semi"), updates)
+        replace_ingestions(updates.hint("rebalance", "ingestion_id"), path, changed)
+    return changed
 
 
 def refresh_partials(spark: SparkSession, staged: DataFrame, partials_path: str, kind: str) -> None:

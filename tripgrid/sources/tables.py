@@ -53,19 +53,13 @@ def _new_load() -> str:
 def replace_ingestions(df: DataFrame, root: str, ingestions: DataFrame, partition_by: tuple[str, ...] = ("ingestion_id",)) -> None:
     """Write ``df`` as all that the table at ``root`` holds of the given ingestions.
 
-    Partitions that ``df`` has rows for are overwritten. Rows of an earlier load in
-    other partitions stay on disk, but :func:`read_ingested` leaves them out, since
-    the table's load log names the current load of every ingestion. The log is written
-    last: a write that stops before it must be repeated.
+    Every load writes files of its own, and the table's load log then names it as the
+    current load of these ingestions. Until then, and in readers that have already started,
+    the earlier load counts; a write that stops before it can simply be repeated. Files of
+    earlier loads and of other ingestions are left as they are.
     """
     load = _new_load()
-    (
-        df.withColumn("load", F.lit(load))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(root)
-    )
+    df.withColumn("load", F.lit(load)).write.mode("append").partitionBy(*partition_by, "load").parquet(root)
     mark_loaded(ingestions, root, load)
 
 
