@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripgrid.operators import ingest
 from tripgrid.plans import ingestion
 from tripgrid.plans import landing as jobs
-from tripgrid.plans.ingestion import TripStore, ingest_requests, store_ledger, store_trip_groups, store_weekly_trips
+from tripgrid.plans.ingestion import TripStore, ingest_requests, reject_counts, step_events, store_ledger, store_trip_groups, store_weekly_trips
 from tripgrid.sources.landing import list_landing, read_lines
 from tripgrid.sources.tables import read_ingested
 
@@ -140,6 +140,20 @@ def test_ingestion_outcomes_events_and_mart(spark, landing):
     assert ledger["i-bom"].finished_at is not None and ledger["i-bom"].started_at is not None
 
 
+def test_bad_records_fail_their_file_or_are_quarantined(spark, landing):
+    root, files = landing
+    requests = spark.createDataFrame([("i", "a/clean.csv"), ("j", "a/bad_sample.csv"), ("k", "a/header_only.csv")], "ingestion_id string, file_path string")
+    when = dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc)
+    store = TripStore(tempfile.mkdtemp(prefix="quarantine-"))
+    outcomes = ingest_requests(spark, store, requests, root, files.select("file_path"), when, on_invalid="reject")
+    found = {r.ingestion_id: tuple(r)[2:] for r in reject_counts(spark, store, outcomes).collect()}
+    assert found == {"i": ("completed", 9, 4, 2, 1, 1, 1), "j": ("failed",) + (0,) * 6, "k": ("completed",) + (0,) * 6}
+    assert read_ingested(spark, store.rejects).where("region = 'short'").first().reject_reason == "bad_point"
+    assert sum(r.trip_count for r in store_weekly_trips(spark, store).collect()) == 4
+    with pytest.raises(ValueError):
+        ingest_requests(spark, store, requests, root, files, when, on_invalid="ignore")
+
+
 def test_rerun_leaves_nothing_of_the_earlier_run(spark):
     root, store = tempfile.mkdtemp(prefix="rerun-landing-"), TripStore(tempfile.mkdtemp(prefix="rerun-store-"))
     requests = spark.createDataFrame([("007", "trips.csv")], "ingestion_id string, file_path string")
@@ -196,6 +210,13 @@ def test_status_of_a_run_that_breaks_or_stops(spark, landing, monkeypatch, error
         ingest_requests(spark, store, requests, root, files.select("file_path"), when)
     ledger = {r.id: r for r in store_ledger(spark, store, requests.withColumn("requested_at", F.lit(when)), None).collect()}
     assert ledger["i-bom"].status == status and ledger["i-clean"].status == "failed"
+    told = {}
+    for event in sorted(step_events(spark, store).collect(), key=lambda e: (e.ingestion_id, e.position)):
+        told.setdefault(event.ingestion_id, []).append((event.status, event.step, event.rows_loaded))
+    begun = [("running", "register_ingestion", None), ("validating_csv", "validate_csv", None), ("loading_raw", "load_raw", None)]
+    assert told["i-clean"] == begun + [("failed", "load_raw", None), ("failed", "finalize_ingestion_status", None)]
+    ended = [("failed", "run_staging", None), ("failed", "finalize_ingestion_status", None)] if status == "failed" else []
+    assert told["i-bom"] == begun + [("loading_raw", "load_raw", 1), ("staging", "run_staging", None)] + ended
     if status == "failed":
         assert "disk full" in ledger["i-bom"].error_message
         assert read_ingested(spark, store.raw).count() == 0
