@@ -62,6 +62,8 @@ PAIRS = {
     "filter_bbox": (batch.filter_bbox_job, batch_sql.FILTER_BBOX_SQL),
     "datasource_weekly_series": (batch.datasource_weekly_series_job, batch_sql.DATASOURCE_WEEKLY_SERIES_SQL),
     "ingestion_load_rates": (batch.ingestion_load_rates_job, batch_sql.INGESTION_LOAD_RATES_SQL),
+    "region_flows": (batch.region_flows_job, batch_sql.REGION_FLOWS_SQL),
+    "stale_landed_files": (batch.stale_landed_files_job, batch_sql.STALE_LANDED_FILES_SQL),
     "backfill_partials_by_ingestion": (
         batch.backfill_partials_by_ingestion_job,
         batch_sql.BACKFILL_PARTIALS_BY_INGESTION_SQL,

@@ -8,6 +8,8 @@ aggregation and gives the same rows either way.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -267,6 +269,23 @@ def missing_file_requests(requests: DataFrame, messages: DataFrame, landed: Data
     )
 
 
+def stale_landed_files(landed: DataFrame, requests: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """Landed files that nobody asked to ingest within ``days`` days of their landing.
+
+    Files that landed later than that before ``as_of`` are not judged yet. A request counts for
+    a file with exactly its path, from the moment it landed. ``later_requested_at`` is the first
+    request after the window, if there is one.
+    """
+    due = F.timestamp_micros(F.unix_micros("landed_at") + days * 86_400_000_000)
+    judged = landed.select("file_id", "file_path", "landed_at", due.alias("due")).where(F.col("due") <= F.lit(as_of))
+    asked = judged.join(requests.select("file_path", "requested_at"), on="file_path", how="left")
+    files = asked.groupBy("file_id", "file_path", "landed_at").agg(
+        F.count_if(F.col("requested_at").between(F.col("landed_at"), F.col("due"))).alias("in_time"),
+        F.min(F.when(F.col("requested_at") > F.col("due"), F.col("requested_at"))).alias("later_requested_at"),
+    )
+    return files.where("in_time = 0").drop("in_time")
+
+
 def duplicate_file_requests(requests: DataFrame) -> DataFrame:
     """File paths (compared exactly) requested two or more times."""
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripgrid.functions import week_start
+from tripgrid.functions import mean_rounded_2dp, week_start
 
 TRIP_CONTENT = [
     "region",
@@ -87,6 +87,41 @@ def region_name_variants(raw: DataFrame) -> DataFrame:
     )
 
 
+def _folded_names(names: DataFrame) -> DataFrame:
+    """Every distinct name with its folded form: (name, folded)."""
+    return names.distinct().withColumn("folded", _fold_region_names("name"))
+
+
+def deduplicate_trips(raw: DataFrame) -> DataFrame:
+    """One row for every trip that was loaded once or more, with the number of its ``copies``.
+
+    Copies have the same points and time, and the same region and datasource but for case,
+    Unicode form and white space. The row loaded first stays as it is; rows without a load time
+    come last, and ties go to the least id. Only distinct names are folded, not every trip's.
+    """
+    names = _folded_names(raw.select(F.explode(F.array("region", "datasource")).alias("name")))
+    folded = raw
+    for column in ("region", "datasource"):
+        folded = folded.join(names.select(F.col("name").alias(column), F.col("folded").alias(f"_{column}")), on=column, how="left")
+    content = [f"_{c}" if c in ("region", "datasource") else c for c in TRIP_CONTENT]
+    loaded = F.struct(F.col("ingested_at").isNull().alias("unknown"), "ingested_at", "id")
+    rows = folded.groupBy(*content).agg(F.min_by(F.struct(*raw.columns), loaded).alias("trip"), F.count(F.lit(1)).alias("copies"))
+    return rows.select("trip.*", "copies")
+
+
+def weekly_average_region_normalised(raw: DataFrame) -> DataFrame:
+    """Average trips per week of every region, with all spellings of its name counted together.
+
+    Returns region (the folded name), variants (stored spellings), weeks with trips, trips and
+    weekly_average. Trips are counted per stored name and week before names are folded.
+    """
+    weekly = raw.groupBy(F.col("region").alias("name"), week_start("trip_datetime").alias("week")).agg(F.count(F.lit(1)).alias("trips"))
+    regions = weekly.join(_folded_names(weekly.select("name")), on="name").groupBy(F.col("folded").alias("region")).agg(
+        F.countDistinct("name").alias("variants"), F.countDistinct("week").alias("weeks"), F.sum("trips").alias("trips")
+    )
+    return regions.withColumn("weekly_average", mean_rounded_2dp("trips", "weeks"))
+
+
 def approx_distinct_origin_cells_per_region(staged: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Per stored region: exact trips and a HyperLogLog++ estimate of distinct origin cells."""
     return staged.groupBy("region").agg(

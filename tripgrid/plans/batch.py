@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgrid.operators import audit, marts, quality, reports
+from tripgrid.operators import audit, marts, places, quality, reports
 from tripgrid.operators.enrich import stage_trips, with_geometry, with_grids, with_time_bucket, with_week_start
 from tripgrid.plans.refresh import backfill_partials, refresh_partials, refresh_staged
 from tripgrid.schemas import RAW_COLUMNS, STAGED_COLUMNS
@@ -23,6 +23,8 @@ from tripgrid.sources.landing import duplicate_landed_files
 from tripgrid.sources.tables import load_table, read_ingested, read_raw, scan_trips as scan_raw, write_raw as write_raw_table
 
 UTC = dt.timezone.utc
+# The day on which the backlog of the landing folder is judged.
+BACKLOG_AS_OF = dt.datetime(2025, 1, 5, tzinfo=dt.timezone.utc)
 # Mark separating the "earlier" and "later" loads in the incremental-refresh jobs.
 REFRESH_MARK = dt.datetime(2024, 6, 30, tzinfo=UTC)
 # The updates of the merge job start a week before REFRESH_MARK, overlapping the target.
@@ -394,6 +396,32 @@ def failed_load_leftovers_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return audit.failed_load_leftovers(_raw(spark, tables_dir), _ledger(spark, tables_dir))
 
 
+def region_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips from region to region: the origin-destination matrix."""
+    return places.region_flows(_raw(spark, tables_dir))
+
+
+def hotspot_areas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy origin cells joined into connected areas."""
+    return places.hotspot_areas(_raw(spark, tables_dir))
+
+
+def deduplicate_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of every trip, whatever number of times it was loaded."""
+    return quality.deduplicate_trips(_raw(spark, tables_dir))
+
+
+def weekly_average_region_normalised_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly average of every region over all spellings of its name."""
+    return quality.weekly_average_region_normalised(_raw(spark, tables_dir))
+
+
+def stale_landed_files_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = BACKLOG_AS_OF) -> DataFrame:
+    """The landing folder's backlog: files not requested within a week of landing."""
+    configure(spark)
+    return audit.stale_landed_files(load_table(spark, tables_dir, "landed_files"), load_table(spark, tables_dir, "ingestion_requests"), as_of)
+
+
 # --- incremental refreshes -------------------------------------------------------------------
 
 

@@ -381,3 +381,15 @@ audited AS (
                 lambda x: NOT list_contains(coalesce(h.names, []::VARCHAR[]), x)) AS missing_columns
   FROM landed_files f LEFT JOIN header h ON h.file_id = f.file_id)
 SELECT file_id, file_path, missing_columns, len(missing_columns) = 0 AS valid FROM audited"""
+
+REGION_FLOWS_SQL = f"""WITH homes AS (
+  SELECT origin_grid, region FROM (SELECT origin_grid, region, count(*) AS n FROM {STAGED} WHERE origin_grid IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY origin_grid ORDER BY n DESC, encode(region)) = 1)
+SELECT t.region, h.region AS destination_region, count(*) AS trips, count(*) / sum(count(*)) OVER (PARTITION BY t.region) AS share
+FROM {STAGED} t LEFT JOIN homes h ON t.destination_grid = h.origin_grid GROUP BY t.region, h.region"""
+
+STALE_LANDED_FILES_SQL = """SELECT file_id, f.file_path, landed_at,
+  min(requested_at) FILTER (requested_at > landed_at + INTERVAL 168 HOUR) AS later_requested_at
+FROM landed_files f LEFT JOIN ingestion_requests r ON f.file_path = r.file_path
+WHERE landed_at + INTERVAL 168 HOUR <= TIMESTAMPTZ '2025-01-05 00:00:00+00'
+GROUP BY ALL HAVING count(*) FILTER (requested_at BETWEEN landed_at AND landed_at + INTERVAL 168 HOUR) = 0"""
