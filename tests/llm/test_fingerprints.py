@@ -47,10 +47,10 @@ def test_texts_without_words(spark):
     texts = [None, "", " \t\n", "one", "ONE", "one"]
     found = with_fingerprints(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"), {"print": "text"})
     prints = {r["doc_id"]: r["print"] for r in found.collect()}
-    assert [prints[i] for i in range(3)] == [""] * 3 and len({prints[i] for i in range(3, 6)}) == 1 and len(prints[3]) == 344
-    near = {r["doc_id"]: (r["to_itself"], r["to_empty"]) for r in found.withColumns({"to_itself": likeness("print", "print"), "to_empty": likeness("print", F.lit(None).cast("string"))}).collect()}
+    assert [prints[i] for i in range(3)] == [b""] * 3 and len({prints[i] for i in range(3, 6)}) == 1 and len(prints[3]) == 256
+    near = {r["doc_id"]: (r["to_itself"], r["to_empty"]) for r in found.withColumns({"to_itself": likeness("print", "print"), "to_empty": likeness("print", F.lit(None).cast("binary"))}).collect()}
     assert near == {i: (1.0, float(i < 3)) for i in range(6)}
-    assert with_fingerprints(found.limit(0), {"again": "print"}).count() == 0
+    assert with_fingerprints(found.limit(0), {"again": "doc_id"}).count() == 0
 
 
 def test_empty_bins_borrow_by_one_rule():

@@ -9,7 +9,6 @@ once in 16 times, and the estimate is corrected for that.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,9 +58,9 @@ def _fill_empty(least: np.ndarray) -> None:
         least[rows[begin], empty] = source[rows[begin], own[_PRIORITY[empty[:, None], own].argmin(axis=1)]]
 
 
-def _fingerprints(column: pa.Array, width: int) -> list[str]:
+def _fingerprints(column: pa.Array, width: int) -> list[bytes]:
     """One fingerprint per text; a text without words has an empty one."""
-    found: list[str] = []
+    found: list[bytes] = []
     for _, part in pieces(column):
         words = Words(part)
         hashes = _shingle_hashes(words, width)
@@ -73,7 +72,7 @@ def _fingerprints(column: pa.Array, width: int) -> list[str]:
             _fill_empty(least)
             low = (mix(least) & np.uint64(15)).astype(np.uint8)
             packed = low[:, ::2] << np.uint8(_BITS) | low[:, 1::2]
-            found += [base64.b64encode(row.tobytes()).decode() if n else "" for row, n in zip(packed, counts)]
+            found += [row.tobytes() if n else b"" for row, n in zip(packed, counts)]
     return found
 
 
@@ -82,19 +81,19 @@ def with_fingerprints(rows: DataFrame, fingerprints: dict[str, str], width: int
 
     A text's shingles are its words, each with up to ``width - 1`` words before it, so short
     texts can be partly alike, too. Words are runs of characters other than space and
-    0x09-0x0D, with A-Z lower-cased. A fingerprint has 344 characters whatever the length of
-    the text. Equal texts have equal fingerprints; null texts and texts without words have an
+    0x09-0x0D, with A-Z lower-cased. A fingerprint has 256 bytes whatever the length of the
+    text. Equal texts have equal fingerprints; null texts and texts without words have an
     empty one. All columns and rows stay; an empty table gives an empty result.
     """
     texts = {name: F.col(text).cast("string").alias(f"text_{i}") for i, (name, text) in enumerate(fingerprints.items())}
     own = rows.select(F.struct(*[rows[c] for c in rows.columns if c not in fingerprints.values()]).alias("row"), *texts.values())
     columns = [c for c in rows.columns if c not in fingerprints.values()]
-    schema = T.StructType([*[rows.schema[c] for c in columns], *[T.StructField(name, T.StringType()) for name in fingerprints]])
+    schema = T.StructType([*[rows.schema[c] for c in columns], *[T.StructField(name, T.BinaryType()) for name in fingerprints]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, 1):
             kept = batch.column(0).flatten()
-            yield pa.RecordBatch.from_arrays([*kept, *[pa.array(_fingerprints(text, width), pa.string()) for text in batch.columns[1:]]], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*kept, *[pa.array(_fingerprints(text, width), pa.binary()) for text in batch.columns[1:]]], names=schema.names)
 
     return own.mapInArrow(run, schema)
 
@@ -107,11 +106,11 @@ def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     """
 
     def values(column: pd.Series) -> np.ndarray:
-        packed = np.frombuffer(b"".join(base64.b64decode(x or "") or bytes(_BINS // 2) for x in column), np.uint8).reshape(-1, _BINS // 2)
+        packed = np.frombuffer(b"".join(x or bytes(_BINS // 2) for x in column), np.uint8).reshape(-1, _BINS // 2)
         return np.stack([packed >> _BITS, packed & 15])
 
-    one, other = one.fillna(""), other.fillna("")
+    one, other = one.fillna(b""), other.fillna(b"")
     equal = (values(one) == values(other)).mean(axis=(0, 2))
     by_chance = 2.0**-_BITS
     estimate = np.clip((equal - by_chance) / (1 - by_chance), 0, 1)
-    return pd.Series(np.where((one == "") | (other == ""), ((one == "") & (other == "")).astype(float), estimate))
+    return pd.Series(np.where((one == b"") | (other == b""), ((one == b"") & (other == b"")).astype(float), estimate))
