@@ -47,3 +47,4 @@ def components(work: WorkTables, links: DataFrame, name: str) -> DataFrame:
             )
         seen, step = tuple(state), step + 1
         current = work.save(_star(_star(current, large=True), large=False), f"{name}-{step}")
+        work.drop(f"{name}-{step - 1}")

@@ -5,8 +5,9 @@ make the document a point. Two points share at most the sum of their smaller
 coordinates, so most pairs are ruled out without looking at a shingle. The points
 lie in the pages of a tree: a page holds the documents that have one rare shingle in
 common, and within a page boxes of points are ruled out together by the maxima of
-their coordinates. Documents whose points may be similar form clusters, and within
-those the shingle sets themselves decide.
+their coordinates. Documents whose points may be similar form clusters. In a long text
+128 counts are all much alike, so a cluster is then cut by counts of more and smaller groups,
+four shingles in each on average. Within what is left, the shingle sets themselves decide.
 
 Nothing is approximate: a pair at or above the similarity shares at least one of the
 rarest ``n - ceil(similarity * n) + 1`` shingles of either side, whatever the order of
@@ -31,6 +32,8 @@ from tripgrid.llm.work import WorkTables
 _GROUPS = 128  # coordinates of a point
 _RARITY_BITS = 20  # shingles fall into 2**20 groups to tell rare ones from frequent ones
 _BLOCK = 4096  # groups that one row of the frequency table carries
+_FINE = 4  # shingles in a group of the finer counts
+_FINE_BYTES = 1 << 22  # of finer counts that one task compares at once
 _BOX = 32  # points in a box of a page
 _PAGE = 4096  # documents of a page that one task compares at once
 _SHINGLES = 1 << 20  # shingles of a cluster that one task compares at once
@@ -75,13 +78,18 @@ def _rarity(texts: DataFrame, width: int) -> np.ndarray:
     return np.minimum(counts.ravel() / scale, (1 << _RARITY_BITS) - 1).astype(np.uint64)
 
 
+def _fine_bits(n: int) -> int:
+    """Binary digits of the number of groups that a set of this size is counted in."""
+    return max(7, int(n // _FINE).bit_length())
+
+
 def _profile(width: int, percent: int, rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per document: set size, a 128-bit mark of the set, the point and the page keys."""
+    """Per document: set size, a 128-bit mark of the set, the point, finer counts and the page keys."""
     low = np.uint64((1 << (64 - _RARITY_BITS)) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, 1):
-            sizes, marks, points, keys, bounds = [], [], [], [], [0]
+            sizes, marks, points, fine, keys, bounds = [], [], [], [], [], [0]
             for found in shingle_sets(batch.column(1), width):
                 n = len(found)
                 sizes.append(n)
@@ -89,6 +97,9 @@ def _profile(width: int, percent: int, rarity: np.ndarray) -> Callable[[Iterator
                 marks.append(np.array([scrambled.sum(dtype=np.uint64), mix(scrambled).sum(dtype=np.uint64)]).tobytes())
                 groups = np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=_GROUPS)
                 points.append(np.minimum(groups, 255).astype(np.uint8).tobytes())
+                bits = _fine_bits(n)
+                counts = np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+                fine.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                 # A key sorts by the frequency of its group first, so the smallest are the rarest.
                 ranked = (rarity[(found >> np.uint64(64 - _RARITY_BITS)).astype(np.int64)] << np.uint64(64 - _RARITY_BITS)) | (found & low)
                 take = n + (-percent * n) // 100 + 1 if n else 0
@@ -100,9 +111,10 @@ def _profile(width: int, percent: int, rarity: np.ndarray) -> Callable[[Iterator
                     pa.array(sizes, pa.int64()),
                     pa.array(marks, pa.binary()),
                     pa.array(points, pa.binary()),
+                    pa.array(fine, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)]), pa.int64())),
                 ],
-                names=["doc", "n", "mark", "point", "keys"],
+                names=["doc", "n", "mark", "point", "fine", "keys"],
             )
 
     return run
@@ -170,6 +182,35 @@ def _page_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
+def _fine_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Within every cluster, link the documents that the bound by finer counts leaves connected."""
+
+    def search(sizes: np.ndarray, counts: list[np.ndarray]) -> list[tuple[int, int]]:
+        forest, order = _Forest(len(sizes)), np.argsort(sizes, kind="stable")
+        sizes, counts = sizes[order], [counts[k] for k in order]
+        limits = np.searchsorted(sizes, 100 * sizes // percent, side="right")  # sets from here on are too large
+        groups = np.array([len(x) for x in counts])
+        begin = end = 0
+        for i in range(len(sizes) - 1):
+            if i == end:  # larger sets may be counted in more groups: add neighbouring ones up
+                begin, end = i, int(np.searchsorted(groups, groups[i], side="right"))
+                same = [x.reshape(groups[i], -1).sum(axis=1, dtype=np.int64) for x in counts[i : limits[end - 1]]]
+                near = np.minimum(np.stack(same), 255).astype(np.uint8)
+            others = np.arange(i + 1, limits[i])
+            others = others[forest.label[others] != forest.label[i]]
+            forest.connect(i, others[_may_overlap(near[i - begin], sizes[i], near[others - begin], sizes[others], percent)])
+        return [(int(order[a]), int(order[b])) for a, b in forest.links]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, bounds in grouped_batches(batches, ["cluster", "low", "high"]):
+            sizes, counts = batch.column("n").to_numpy(), [np.frombuffer(x.as_buffer(), np.uint8) for x in batch.column("fine")]
+            links = [(begin + a, begin + b) for begin, end in zip(bounds[:-1], bounds[1:]) for a, b in search(sizes[begin:end], counts[begin:end])]
+            pairs = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(pairs[:, k])) for k in (0, 1)], names=["a", "b"])
+
+    return run
+
+
 def _exact_links(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Within every cluster, connect the documents whose shingle sets are similar."""
 
@@ -256,7 +297,7 @@ def near_duplicate_components(
     pair = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
     with WorkTables(spark, "near-duplicates") as work:
         rarity = _rarity(source.select("text"), width)
-        schema = T.StructType([T.StructField("doc", id_type), *T._parse_datatype_string("n long, mark binary, point binary, keys array<long>").fields])
+        schema = T.StructType([T.StructField("doc", id_type), *T._parse_datatype_string("n long, mark binary, point binary, fine binary, keys array<long>").fields])
         profiles = work.save(source.mapInArrow(_profile(width, percent, rarity), schema), "profiles")
 
         # Equal sets are one document from here on: the one with the smallest id.
@@ -266,7 +307,11 @@ def near_duplicate_components(
         pages = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
         shared = entries.join(pages, "key").join(firsts.select("doc", "n", "point"), "doc")
         candidates = _in_slices(shared, "key", "members", _PAGE).mapInArrow(_page_links(percent), pair)
-        clusters = components(work, candidates, "candidates")
+        loose = components(work, candidates, "candidates").select(F.col("node").alias("doc"), F.col("component").alias("cluster"))
+        loose = loose.join(firsts.select("doc", "n", "fine"), "doc")
+        held = loose.groupBy("cluster").agg(F.sum(F.length("fine")).alias("bytes"))
+        finer = _in_slices(loose.join(held, "cluster"), "cluster", "bytes", _FINE_BYTES).mapInArrow(_fine_links(percent), pair)
+        clusters = components(work, finer, "clusters")
 
         lengths = firsts.groupBy(F.col("doc").alias("node")).agg(F.sum("n").alias("n"))
         sizes = clusters.join(lengths, "node").groupBy("component").agg(F.sum(F.greatest("n", F.lit(_SHORT))).alias("shingles"))
