@@ -104,3 +104,16 @@ def test_repeated_key_payload_is_decoded_with_last_value(spark):
     messages = _messages(spark, {"x": ['{"status": "pending", "seq": 1, "status": "running"}']})
     row = audit.status_event_log(messages).first()
     assert row.decoded and row.status == "running" and row.seq == 1
+
+
+def test_event_times_in_all_iso_forms(spark):
+    """Made-up messages; a text that is no full time with offset falls back to the arrival time."""
+    arrival, event = dt.datetime(2024, 6, 1), dt.datetime(2024, 5, 1, 8)
+    forms = {
+        "2024-05-01T10:00+02:00": event, "2024-05-01T10:00:00,5+00:00": dt.datetime(2024, 5, 1, 10, 0, 0, 500_000), "20240501T080000Z": event,
+        "2024-05-01 08:00:00Z": event, "2024-05-01T10:00:00+0200": event, "2024-05-01T10+02": arrival, "20240501T0300-05": event,
+        "2024-05-01T08:00:00.123456789Z": dt.datetime(2024, 5, 1, 8, 0, 0, 123_456), "2024-05-01T08:00:00": arrival, "2024-02-30T08:00:00Z": arrival,
+    }
+    rows = [(i, "ingestion:a:events", arrival, json.dumps({"timestamp": text})) for i, text in enumerate(forms)]
+    found = audit.decode_status_messages(spark.createDataFrame(rows, "msg_id long, channel string, received_at timestamp, payload string")).collect()
+    assert {list(forms)[r.msg_id]: r.event_time for r in found} == forms

@@ -20,7 +20,12 @@ from tripgrid.schemas import EVENT_LOG_COLUMNS, LEDGER_COLUMNS, TERMINAL_STATUSE
 FINALIZE_STEP = "finalize_ingestion_status"
 _STRING_FIELDS = ["status", "step", "file_path", "run_id", "error"]
 # Date, time of day and offset; a partial time would be read as another day's.
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+_ISO_TIME = (
+    r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)"
+    r"|\d{8}T\d{4}(\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(\d{2})?))$"
+)
+# Year, month, day, hour, minute, second, fraction, and hours and minutes of the offset.
+_ISO_PARTS = r"^(\d{4})-?(\d{2})-?(\d{2}).(\d{2}):?(\d{2})(?::?(\d{2}))?(?:[.,](\d+))?(?:Z|([+-]\d{2}):?(\d{2})?)$"
 _INTEGER_FIELDS = ["seq", "rows_received", "rows_loaded", "rows_rejected"]
 
 
@@ -34,6 +39,21 @@ def _json_field(variant: Column, name: str, kind: str) -> Column:
     return F.when(json_type == "BIGINT", F.call_function("try_variant_get", variant, path, F.lit("bigint")))
 
 
+def _iso_time(text: Column) -> Column:
+    """The instant of an ISO 8601 time with offset, in any of its usual forms; NULL for other text."""
+    year, month, day, hour, minute, second, fraction, offset_hours, offset_minutes = (
+        F.regexp_extract(text, _ISO_PARTS, i + 1) for i in range(9)
+    )
+
+    def filled(part: Column, default: str) -> Column:
+        return F.when(part == "", default).otherwise(part)
+
+    date, clock = F.concat_ws("-", year, month, day), F.concat_ws(":", hour, minute, filled(second, "00"))
+    offset = F.concat_ws(":", filled(offset_hours, "+00"), filled(offset_minutes, "00"))
+    plain = F.concat(date, F.lit("T"), clock, F.lit("."), filled(F.substring(fraction, 1, 6), "0"), offset)
+    return F.when(text.rlike(_ISO_TIME), plain.try_cast("timestamp"))
+
+
 def decode_status_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed event rows from raw status messages (one per input row; no de-duplication).
 
@@ -53,7 +73,7 @@ def decode_status_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> D
     fields.update({name: _json_field(v, name, "bigint") for name in _INTEGER_FIELDS})
     payload_id = F.nullif(_json_field(v, "ingestion_id", "string"), F.lit(""))
     time_text = _json_field(v, "timestamp", "string")
-    payload_time = F.when(time_text.rlike(_ISO_TIME), time_text.try_cast("timestamp"))
+    payload_time = _iso_time(time_text)
     return messages.select(
         "msg_id",
         F.coalesce(payload_id, channel_ingestion_id("channel")).alias("ingestion_id"),
