@@ -102,6 +102,28 @@ def test_repeated_sentences_within_lines_are_removed(spark):
     assert found == {**dict(enumerate(texts)), **changed}
 
 
+def test_repeated_passages_equal_a_plain_search(spark):
+    """Made-up texts of lines and sentences, with any number of blanks and closing marks between them."""
+    draw = random.Random(9)
+    sentences = [f"{word} is here{end}" for word in ("Rain", "Fog") for end in (".", "!", '?"', ".'\"))")]
+    texts = [[draw.choice(sentences[:5]) + draw.choice([" ", "\n", " " * 12, " \n"]) for _ in range(draw.randrange(0, 9))] for _ in range(60)]
+    seen, expected = {}, {}
+    for doc_id, pieces in enumerate(texts):
+        for at in range(len(pieces) - 2):
+            seen.setdefault(tuple(p.strip() for p in pieces[at : at + 3]), (doc_id, at))
+    for doc_id, pieces in enumerate(texts):
+        gone = set()
+        for at in range(len(pieces) - 2):
+            first = seen[tuple(p.strip() for p in pieces[at : at + 3])]
+            if first != (doc_id, at):
+                gone |= set(range(max(at, first[1] + 3) if first[0] == doc_id else at, at + 3))
+        expected[doc_id] = [p.strip() for i, p in enumerate(pieces) if i not in gone]
+    found = remove_repeated_passages(documents(spark, ["".join(pieces) for pieces in texts])).collect()
+    flat = {doc_id: re.sub(r"\s+", " ", " ".join(pieces)).strip() for doc_id, pieces in expected.items()}
+    assert {r["doc_id"]: re.sub(r"\s+", " ", r["text"]).strip() for r in found} == flat
+    assert sum(r["n_removed"] for r in found) == sum(map(len, texts)) - sum(map(len, expected.values())) > 20
+
+
 def test_page_text_without_surroundings():
     page = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><header>Site</header><nav><ul><li>Home</ul></nav>
     <div class="cookie-notice">We use cookies, a lot of them, on every page.</div><article><h1>Head &amp; line</h1><p>First <b>bold</b>

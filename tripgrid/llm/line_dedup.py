@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgrid.llm.work import WorkTables
+
 WINDOW = 3  # pieces
-#: Pieces end after line breaks and after the blanks behind a sentence. A full stop after
-#: a single letter or digit ends none: it belongs to initials, abbreviations and numbers.
-_PIECE_ENDS = (
-    r"(?<=[\n \t\u2019-\uffff])(?:(?<=\n)"  # most characters fail here at once
-    r"|(?<=[ \t])(?=\S)(?<=(?:(?<!(?<![\p{L}\p{N}])[\p{L}\p{N}])[.]|[!?…。！？।۔؟])[\"'”’»)\]]{0,2}[ \t]{1,8})"
-    r"|(?<=[。！？][」』”’）]{0,2})(?![。！？」』”’）\s])(?=.))"
+#: Pieces end with line breaks and with the blanks behind a sentence. A full stop after a
+#: single letter or digit ends none: it belongs to initials, abbreviations and numbers.
+_PIECE_END = (
+    r"(?:\n"
+    r"|(?:(?<!(?<![\p{L}\p{N}])[\p{L}\p{N}])[.]|[!?…。！？।۔؟])[\"'”’»)\]]*+[ \t]++(?=\S)"
+    r"|[。！？][」』”’）]*+(?![。！？\s])(?=.))"
 )
+_MARKS = r"\n.!?\x{61f}-\x{10ffff}"  # only here can a piece end; one range is quick to test for
+_PIECE = rf"(?s)(?=.)(?:[^{_MARKS}]++|(?!{_PIECE_END})[{_MARKS}])*+(?:{_PIECE_END}|\z)"
 _SEPARATOR = r"(\n|[ \t]*)\z"
 
 
@@ -23,10 +27,17 @@ def _trimmed(piece: F.Column) -> F.Column:
 
 
 def _windows(pieces: F.Column) -> F.Column:
-    """Hashes of every run of three pieces, by the place of the first."""
-    starts = F.sequence(F.lit(1), F.size(pieces) - WINDOW + 1)
-    hashes = F.transform(starts, lambda i: F.struct((i - 1).alias("at"), F.xxhash64(*[F.element_at(pieces, (i + k).cast("int")) for k in range(WINDOW)]).alias("window"), F.hash(*[F.element_at(pieces, (i + k).cast("int")) for k in range(WINDOW)]).alias("check")))
-    return F.when(F.size(pieces) >= WINDOW, hashes).otherwise(F.array().cast("array<struct<at:int,window:bigint,check:int>>"))
+    """Two hashes of every run of three pieces."""
+    hashes = F.transform(pieces, lambda piece: F.struct(F.xxhash64(_trimmed(piece)).alias("long"), F.hash(_trimmed(piece)).alias("short")))
+
+    def runs(of: F.Column) -> F.Column:
+        def run(i: F.Column) -> F.Column:
+            members = [F.element_at(of, (i + k).cast("int")) for k in range(WINDOW)]
+            return F.struct(F.xxhash64(*[m["long"] for m in members]).alias("window"), F.hash(*[m["short"] for m in members]).alias("check"))
+
+        return F.when(F.size(of) >= WINDOW, F.transform(F.sequence(F.lit(1), F.size(of) - WINDOW + 1), run))
+
+    return F.get(F.transform(F.array(hashes), runs), F.lit(0))  # as a lambda's argument, the hashes are made once
 
 
 def _without(pieces: F.Column, removed: F.Column) -> F.Column:
@@ -53,34 +64,33 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     covered pieces are merged and removed. Where an occurrence overlaps the first one of its
     window, in a run of equal pieces, only the pieces after the first are removed.
 
-    Returns the id, text (the remaining pieces), n_pieces (before), n_removed and removed
-    (spans of removed pieces as first and last place from 0). Texts with fewer than three
-    pieces and null texts stay as they are. Rows that repeat an id count as copies of one
+    Returns the id, text (the remaining pieces), n_removed (pieces) and removed (their spans as
+    first and last place from 0). Texts with fewer than three pieces and null texts stay as
+    they are; an empty table gives an empty result. Rows that repeat an id count as copies of one
     document and lose the same pieces; rows with a null id come back unchanged. Other
     columns are ignored.
     """
     source = documents.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
-    pieces = F.split("text", _PIECE_ENDS)
-    compared = F.transform(pieces, _trimmed)
-    # As a lambda's argument, the text is split once and not again for every window.
-    windows = source.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", F.explode(F.get(F.transform(F.array(compared), _windows), F.lit(0))).alias("w")).select("doc", "w.*")
+    pieces = F.regexp_extract_all("text", F.lit(_PIECE), F.lit(0))
+    # Every text is cut once here, and once more only if it loses something.
+    cut = source.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", _windows(pieces).alias("windows"))
+    windows = WorkTables(documents.sparkSession, "passages").result(cut.where("windows IS NOT NULL"), "windows")
+    windows = windows.select("doc", F.posexplode("windows").alias("at", "w")).select("doc", "at", "w.*")
     firsts = windows.groupBy("window", "check").agg(F.count("*").alias("times"), F.min(F.struct("doc", "at")).alias("first")).where("times > 1").drop("times")
     later = windows.join(firsts, ["window", "check"]).where(F.struct("doc", "at") > F.col("first"))
     begin = F.when(F.col("doc") == F.col("first.doc"), F.greatest("at", F.col("first.at") + WINDOW)).otherwise(F.col("at"))
     covered = later.select("doc", F.explode(F.sequence(begin, F.col("at") + WINDOW - 1)).alias("piece"))
+    joined = source.join(covered.groupBy("doc").agg(F.array_sort(F.collect_set("piece")).alias("places")), "doc", "left")
     # Places without a neighbour before or after them begin and end the spans.
-    places = F.array_sort(F.collect_set("piece"))
-    removed = covered.groupBy("doc").agg(places.alias("places"))
-    joined = source.join(removed, "doc", "left")
     places = F.col("places")
     firsts_of_runs = F.filter(places, lambda x, i: (i == 0) | (F.get(places, i - 1) != x - 1))
     lasts_of_runs = F.filter(places, lambda x, i: (i == F.size(places) - 1) | (F.get(places, i + 1) != x + 1))
     spans = F.arrays_zip(firsts_of_runs.alias("first"), lasts_of_runs.alias("last"))
     kept = F.get(F.transform(F.array(pieces), lambda x: _without(x, F.col("removed"))), F.lit(0))
-    return joined.withColumn("removed", F.coalesce(spans, F.array().cast("array<struct<first:int,last:int>>"))).select(
+    found = joined.withColumn("removed", F.coalesce(spans, F.array().cast("array<struct<first:int,last:int>>")))
+    return found.select(
         F.col("doc").alias(id_column),
         F.when(F.size("removed") == 0, F.col("text")).otherwise(kept).alias("text"),
-        F.coalesce(F.size(pieces), F.lit(0)).alias("n_pieces"),
         F.coalesce(F.size("places"), F.lit(0)).alias("n_removed"),
         "removed",
     )
