@@ -118,10 +118,15 @@ def _add_score(model: FactorisationMachine) -> Callable[[Iterator[pa.RecordBatch
     return run
 
 
-def _keep(model: FactorisationMachine, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _keep(model: FactorisationMachine, least: float, text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        # The text is taken from the document itself, so it is not sent twice.
+        columns = [batch.column(0), batch.column(0).field(text).cast(pa.string()), *batch.columns[1:]]
+        return pa.RecordBatch.from_arrays(columns, names=[str(i) for i in range(len(columns))])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches, 1):
-            yield batch.select([0]).filter(pa.array(_scores(model, batch) >= least))
+        for batch in in_parts(map(with_text, batches), 1):
+            yield batch.select([0]).rename_columns(["document"]).filter(pa.array(_scores(model, batch) >= least))
 
     return run
 
@@ -165,8 +170,8 @@ def score_quality(documents: DataFrame, model: FactorisationMachine, id_column:
 
 def keep_quality(documents: DataFrame, model: FactorisationMachine, least: float, text_column: str = "text", metadata: tuple[str, ...] = ("n_chars",)) -> DataFrame:
     """The rows, with all their columns, whose text scores ``least`` or more; nothing is shuffled."""
-    source = documents.select(F.struct("*").alias("document"), *_inputs(text_column, metadata))
-    return source.mapInArrow(_keep(model, least), T.StructType([source.schema["document"]])).select("document.*")
+    source = documents.select(F.struct("*").alias("document"), *_inputs(text_column, metadata)[1:])
+    return source.mapInArrow(_keep(model, least, text_column), T.StructType([source.schema["document"]])).select("document.*")
 
 
 def held_out_labels() -> Column:
