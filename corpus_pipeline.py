@@ -43,10 +43,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources weigh 1, 2 and 3 in turn."""
-    copies = mix_sources(docs, weights=[1, 2, 3]).where("copies > 0").select(F.col("doc_id").alias("_mixed_id"), F.col("copies").alias("_copies"))
-    mixed = docs.join(copies, docs["doc_id"] == copies["_mixed_id"])
-    repeated = mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*[docs[name] for name in docs.columns])
+    copies = mix_sources(docs, weights=[1, 2, 3]).where("copies > 0").select("doc_id", "copies")
+    rows = docs.select(F.struct("*").alias("row"))  # apart from the columns added here
+    mixed = rows.join(copies, rows["row.doc_id"] == copies["doc_id"])
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
