@@ -31,18 +31,18 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 class Encoder:
-    """Encodes texts into the ids that the tokenizer file gives, special tokens aside."""
+    """Encodes texts into the ids that the tokenizer file gives, adding no special tokens."""
 
     def __init__(self, path: str):
         import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         alphabet = _byte_alphabet()
         special = {token["content"] for token in content["added_tokens"]}
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")  # one id each, also within a text
         ranks = {bytes(alphabet[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
         self.plain = tiktoken.Encoding("plain", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
@@ -98,16 +98,19 @@ class Encoder:
         ids = self.ids[np.repeat(self.firsts[at] - ends + lengths, lengths) + np.arange(int(lengths.sum()))]
         return ids, np.append(0, ends)[units.bounds]
 
+    def _is_plain(self, text: str | None) -> bool:
+        return not text or (_PLAIN.fullmatch(text) is not None and self.special.search(text) is None)
+
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """The ids of every text; a null text has none."""
         out: list[np.ndarray] = []
         for _, part in pieces(column, _PART):
-            ids, bounds = self._encode_plain(part.fill_null("")) if all(_PLAIN.fullmatch(x or "") for x in part.to_pylist()) else (None, None)
+            ids, bounds = self._encode_plain(part.fill_null("")) if all(map(self._is_plain, part.to_pylist())) else (None, None)
             if ids is not None:
                 out += [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
                 continue
             for text in part.to_pylist():
-                if _PLAIN.fullmatch(text or ""):
+                if self._is_plain(text):
                     ids, bounds = self._encode_plain(pa.array([text or ""]))
                     out.append(ids)
                 else:
