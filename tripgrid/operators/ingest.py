@@ -172,6 +172,44 @@ def reject_reason_summary(rejected: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
+# A point's text with two or more numbers in its parentheses, whatever their notation.
+_NUMBER = r"[+-]*+(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_LOOSE_POINT = rf"(?U)^(?i:POINT)\s*+\(\s*+({_NUMBER}(?:\s++{_NUMBER})++)\s*+\)"
+
+
+def _point_fault(text: str) -> Column:
+    """What keeps a point's text from being read; NULL if nothing does."""
+    stripped = strip_unicode_space(F.coalesce(text, F.lit("")))
+    numbers = F.regexp_extract(stripped, _LOOSE_POINT, 1)  # empty if the text has another form
+    fault = (
+        F.when(stripped.isin("", "POINT EMPTY"), "empty")
+        .when(numbers == "", "other")
+        .when(~stripped.startswith("POINT"), "lower_case")
+        .when(numbers.rlike("[eE]"), "exponent")
+        .when(numbers.rlike(r"(?U)(^|\s)(\+|-[+-])"), "sign")
+        .when(numbers.rlike(r"(?U)^\S+\s+\S+\s"), "third_ordinate")
+        .otherwise("other")
+    )
+    return F.when(parse_point_text(text)[0].isNull(), fault)
+
+
+def rejected_points_by_pattern(rejected: DataFrame) -> DataFrame:
+    """Unreadable points of quarantined records, per datasource and kind of fault.
+
+    A point has the first fault that applies: empty, lower_case (of the word POINT),
+    exponent, sign (a plus, or several signs), third_ordinate, or other. ``points`` counts
+    the points and ``records`` the records that hold them; a datasource may be NULL.
+    """
+    own = [_point_fault(column) for column in _POINT_COLUMNS]
+    faults = rejected.where(F.col("reject_reason") == BAD_POINT).select(
+        strip_to_null("datasource").alias("datasource"), F.array_compact(F.array(*own)).alias("faults")
+    )
+    each = faults.select("datasource", F.size("faults").alias("n"), F.explode(F.array_distinct("faults")).alias("fault"), F.size(F.array_distinct("faults")).alias("kinds"))
+    # Of two points, both have the fault or one has.
+    points = F.when(F.col("kinds") == 1, F.col("n")).otherwise(1)
+    return each.groupBy("datasource", "fault").agg(F.sum(points).alias("points"), F.count(F.lit(1)).alias("records"))
+
+
 def id_offsets(sizes: DataFrame, keys: list[str], size_col: str, base) -> DataFrame:
     """Start offsets for dense id blocks: ``base`` plus the sizes of all earlier keys.
 

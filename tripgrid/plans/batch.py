@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgrid.operators import audit, marts, places, quality, reports
+from tripgrid.operators import audit, marts, places, quality, reports, rides
 from tripgrid.operators.enrich import stage_trips, with_geometry, with_grids, with_time_bucket, with_week_start
 from tripgrid.plans.refresh import backfill_partials, refresh_partials, refresh_staged
 from tripgrid.schemas import RAW_COLUMNS, STAGED_COLUMNS
@@ -411,6 +411,11 @@ def deduplicate_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.deduplicate_trips(_raw(spark, tables_dir))
 
 
+def shared_ride_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that could have shared a ride; copies of one trip count as one."""
+    return rides.shared_ride_candidates(quality.deduplicate_trips(_raw(spark, tables_dir)))
+
+
 def weekly_average_region_normalised_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly average of every region over all spellings of its name."""
     return quality.weekly_average_region_normalised(_raw(spark, tables_dir))

@@ -137,6 +137,12 @@ def reject_reason_summary(spark: SparkSession, root: str, files: DataFrame) -> D
     return ingest.reject_reason_summary(rejected, metrics)
 
 
+def rejected_points_by_pattern(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Unreadable points of quarantined records per datasource and kind of fault."""
+    _, rejected = ingest.split_rejects(scan_landing(spark, root, files).classified())
+    return ingest.rejected_points_by_pattern(rejected)
+
+
 def stamp_lineage(
     spark: SparkSession, root: str, files: DataFrame, raw: DataFrame, ingestion_id: str, ingested_at
 ) -> DataFrame:
