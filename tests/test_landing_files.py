@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripgrid.operators import ingest
 from tripgrid.plans import ingestion
 from tripgrid.plans import landing as jobs
-from tripgrid.plans.ingestion import TripStore, ingest_requests, reject_counts, step_events, store_ledger, store_trip_groups, store_weekly_trips
+from tripgrid.plans.ingestion import TripStore, ingest_requests, load_progress, reject_counts, step_events, store_ledger, store_trip_groups, store_weekly_trips
 from tripgrid.sources.landing import list_landing, read_lines
 from tripgrid.sources.tables import read_ingested
 
@@ -293,3 +293,24 @@ def test_duplicate_landed_files_on_made_up_lines(spark):
     )
     got = {(r.file_id, r.first_file_id) for r in duplicate_landed_files(files, lines).collect()}
     assert got == {(2, 1), (5, 4)}
+
+
+def test_progress_of_a_load_in_batches(spark):
+    root, when = tempfile.mkdtemp(prefix="batches-"), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    good, bad = "Turin,POINT (1 2),POINT (3 4),2018-05-07 11:00:00,y\n", "Turin,point (1 2),POINT (3 4),2018-05-07 11:00:00,y\n"
+    contents = {"none.csv": "", "two.csv": good * 4 + bad + good * 2, "odd.csv": good * 7, "broken.csv": good * 7 + "Turin\n" + ",POINT (1 2),POINT (3 4),,\n"}
+    for name, text in contents.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8") as handle:
+            handle.write(GOOD_HEADER + "\n" + text)
+    requests = spark.createDataFrame([(name[:-4], name) for name in contents], "ingestion_id string, file_path string")
+    final = {"none": (0, 0), "two": (6, 1), "odd": (7, 0)}
+    store = TripStore(os.path.join(root, "_store"))
+    for size in (3, 4, 100):  # each run replaces the one before
+        ingest_requests(spark, store, requests, root, requests.select("file_path"), when, batch_size=size)
+        events = {}
+        for r in sorted(load_progress(spark, store).collect(), key=lambda r: r.position):
+            events.setdefault(r.ingestion_id, []).append((r.position, r.rows_loaded, r.rows_rejected))
+        expected = {i: [*[n for n in range(size, loaded + 1, size)], loaded] for i, (loaded, _) in final.items()}
+        assert events == {i: [(k + 1, n, final[i][1] if k + 1 == len(counts) else None) for k, n in enumerate(counts)] for i, counts in expected.items()}
+        stored = {r.ingestion_id: r["count"] for r in read_ingested(spark, store.raw).groupBy("ingestion_id").count().collect()}
+        assert stored == {"two": 6, "odd": 7}

@@ -41,12 +41,12 @@ def _load_log(root: str) -> str:
 
 def mark_loaded(ingestions: DataFrame, root: str, load: str | None = None) -> None:
     """Make ``load`` the current load of the given ingestions; with none, they have no rows."""
-    load = load or _new_load()
+    load = load or new_load()
     ingestions.select("ingestion_id").distinct().withColumn("load", F.lit(load)).write.mode("append").parquet(_load_log(root))
 
 
-def _new_load() -> str:
-    # Later loads sort after earlier ones.
+def new_load() -> str:
+    """The name of a new load; later loads sort after earlier ones."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -58,11 +58,15 @@ def replace_ingestions(df: DataFrame, root: str, ingestions: DataFrame, partitio
     the earlier load counts; a write that stops before it can simply be repeated. Files of
     earlier loads and of other ingestions are left as they are.
     """
-    load = _new_load()
-    df.withColumn("load", F.lit(load)).write.mode("append").partitionBy(*partition_by, "load").parquet(root)
+    load = new_load()
+    _append(df, root, load, partition_by)
     mark_loaded(ingestions, root, load)
 
 
+def _append(df: DataFrame, root: str, load: str, partition_by: tuple[str, ...]) -> None:
+    df.withColumn("load", F.lit(load)).write.mode("append").partitionBy(*partition_by, "load").parquet(root)
+
+
 def read_ingested(spark: SparkSession, root: str) -> DataFrame | None:
     """The current rows of a table written by ingestion, or None when it has none yet."""
     rows, log = read_store_table(spark, root), read_store_table(spark, _load_log(root))
@@ -73,7 +77,7 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame | None:
     return rows.join(current, same, "left_semi").drop("load")
 
 
-def write_raw(df: DataFrame, root: str, files_per_month: int = 1, ingestions: DataFrame | None = None) -> None:
+def write_raw(df: DataFrame, root: str, files_per_month: int = 1, ingestions: DataFrame | None = None, load: str | None = None) -> None:
     """Append stamped trips to the raw table at ``root``; known ingestions are replaced.
 
     The table is partitioned by ingestion_id, then trip_month, so trip-time filters
@@ -82,6 +86,9 @@ def write_raw(df: DataFrame, root: str, files_per_month: int = 1, ingestions: Da
     default those that ``df`` has rows of. Rows are clustered by month before writing
     so each task writes few files (adaptive execution splits a hot month);
     ``files_per_month`` instead fixes the number of files per month by a salt.
+
+    With ``load`` (see :func:`new_load`), the rows become part of this load, which may be
+    written in several steps and counts once :func:`mark_loaded` names it.
     """
     out = df.select(*RAW_COLUMNS).withColumn("trip_month", trip_month())
     if files_per_month > 1:
@@ -92,7 +99,10 @@ def write_raw(df: DataFrame, root: str, files_per_month: int = 1, ingestions: Da
         # tasks and merges small ones, instead of one task per partition value.
         out = out.hint("rebalance", "ingestion_id", "trip_month")
     out = out.sortWithinPartitions("ingestion_id", "trip_month", "trip_datetime")
-    replace_ingestions(out, root, df if ingestions is None else ingestions, ("ingestion_id", "trip_month"))
+    if load:
+        _append(out, root, load, ("ingestion_id", "trip_month"))
+    else:
+        replace_ingestions(out, root, df if ingestions is None else ingestions, ("ingestion_id", "trip_month"))
 
 
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
