@@ -29,22 +29,28 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return moved.where("a > b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link at most, to a smaller node that has none itself."""
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up"))))
+    nodes = links.select(ends.alias("end")).groupBy("end.node").agg(F.sum("end.up").alias("ups"), F.min("end.up").alias("least"))
+    return not nodes.agg(F.bool_or((F.col("ups") > 1) | ((F.col("ups") == 1) & (F.col("least") == 0)))).first()[0]
+
+
 def components(work: WorkTables, links: DataFrame, name: str) -> DataFrame:
     """Label every linked node with the smallest node that its links reach.
 
-    ``links`` has the columns a and b. Large and small stars alternate until nothing
-    changes; each step aggregates before it shuffles, so a node with very many links
-    is no burden, and the number of steps grows with the logarithm of the longest
-    path. Returns node and component; nodes without a link to another are absent.
+    ``links`` has the columns a and b. Large and small stars alternate until every
+    component is one star around its smallest node; each step aggregates before it
+    shuffles, so a node with very many links is no burden, and the number of steps grows
+    with the logarithm of the longest path. Returns node and component; nodes without a
+    link to another are absent.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    current, seen, step = work.save(links, f"{name}-0"), None, 0
-    while True:
-        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if tuple(state) == seen or not state[0]:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        seen, step = tuple(state), step + 1
+    current, step = work.save(links, f"{name}-0"), 0
+    while not _settled(current):
+        step += 1
         current = work.save(_star(_star(current, large=True), large=False), f"{name}-{step}")
         work.drop(f"{name}-{step - 1}")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
