@@ -15,7 +15,7 @@ from tripgrid.operators import marts
 from tripgrid.operators.enrich import stage_trips
 from tripgrid.schemas import STAGED_COLUMNS
 from tripgrid.session import fresh_dir
-from tripgrid.sources.tables import read_ingested, read_store_table, replace_ingestions
+from tripgrid.sources.tables import in_groups, read_ingested, read_store_table, replace_ingestions
 
 PARTIAL_BUILDERS = {"groups": marts.trip_group_partials, "weekly": marts.weekly_trip_partials}
 
@@ -41,7 +41,7 @@ def refresh_staged(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     if not changed.isEmpty():
         if current is not None:
             updates = marts.upsert_staged(current.join(changed, on="ingestion_id", how="left_semi"), updates)
-        replace_ingestions(updates.hint("rebalance", "ingestion_id"), path, changed)
+        replace_ingestions(in_groups(updates), path, changed)
     return changed
 
 
