@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 from tests.support import tables_dir
@@ -61,3 +62,8 @@ def test_faults_of_points(spark):
     rejected = spark.createDataFrame(rows, "origin_coord string, destination_coord string, datasource string, reject_reason string")
     expected = {("feed", fault, len(texts), len(texts)) for fault, texts in cases.items()} | {(None, "empty", 3, 2), (None, "third_ordinate", 1, 1)}
     assert {tuple(r) for r in ingest.rejected_points_by_pattern(rejected).collect()} == expected
+
+
+def test_trips_meet_by_one_number_for_a_cell(spark):
+    found = rides.shared_ride_candidates(batch.deduplicate_trips_job(spark, tables_dir("sf0.001")))
+    assert re.search(r"Join \[cell#\d+L?\], \[cell#\d+L?\]", found._jdf.queryExecution().executedPlan().toString())
