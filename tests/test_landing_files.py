@@ -17,6 +17,7 @@ from tripgrid.operators import ingest
 from tripgrid.plans import ingestion
 from tripgrid.plans import landing as jobs
 from tripgrid.plans.ingestion import TripStore, ingest_requests, load_progress, reject_counts, step_events, store_ledger, store_trip_groups, store_weekly_trips
+from tripgrid.schemas import RAW_SCHEMA
 from tripgrid.sources.landing import list_landing, read_lines
 from tripgrid.sources.tables import read_ingested
 
@@ -314,3 +315,23 @@ def test_progress_of_a_load_in_batches(spark):
         assert events == {i: [(k + 1, n, final[i][1] if k + 1 == len(counts) else None) for k, n in enumerate(counts)] for i, counts in expected.items()}
         stored = {r.ingestion_id: r["count"] for r in read_ingested(spark, store.raw).groupBy("ingestion_id").count().collect()}
         assert stored == {"two": 6, "odd": 7}
+
+
+def test_batches_of_a_load_write_a_file_for_each_month_only(spark):
+    root = tempfile.mkdtemp(prefix="months-")
+    made_up = [f"Turin,POINT (1 2),POINT (3 4),2018-{month:02d}-07 11:00:00,y" for _ in range(4) for month in range(1, 7)]
+    with open(os.path.join(root, "a.csv"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join([GOOD_HEADER, *made_up]))
+    requests = spark.createDataFrame([("a", "a.csv")], "ingestion_id string, file_path string")
+    store = TripStore(os.path.join(root, "_store"))
+    ingest_requests(spark, store, requests, root, requests.select("file_path"), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), batch_size=4)
+    raw = read_ingested(spark, store.raw)
+    assert raw.count() == 24 and len(raw.select("_metadata.file_path").distinct().collect()) == 6
+
+
+def test_ids_are_stamped_on_stored_records(spark, landing):
+    root, files = landing
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    stamped = jobs.stamp_lineage(spark, root, files, raw, "i", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+    assert not stamped.isEmpty()
+    assert all("/accepted-" in file for file in stamped.inputFiles())  # so nothing is parsed twice
