@@ -117,3 +117,9 @@ def test_event_times_in_all_iso_forms(spark):
     rows = [(i, "ingestion:a:events", arrival, json.dumps({"timestamp": text})) for i, text in enumerate(forms)]
     found = audit.decode_status_messages(spark.createDataFrame(rows, "msg_id long, channel string, received_at timestamp, payload string")).collect()
     assert {list(forms)[r.msg_id]: r.event_time for r in found} == forms
+
+
+def test_payloads_are_parsed_once(spark):
+    log = audit.status_event_log(_messages(spark, FEEDS))
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("payload#") < 20  # one mention for every use of the text, not for every field
