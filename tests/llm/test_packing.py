@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tripgrid.llm import words
 from tripgrid.llm.packing import pack_documents
 from tripgrid.llm.tokens import Encoder
 
@@ -65,3 +66,9 @@ def test_repeated_null_ids_and_empty_tables(spark, vocabulary):
     found = pack_documents(spark.createDataFrame(rows, SCHEMA), vocabulary).collect()
     assert [r["length"] for r in found] == [3, 3, 3] and sorted(r["offset"] for r in found) == [0, 3, 6]
     assert pack_documents(spark.createDataFrame([], SCHEMA), vocabulary).isEmpty()
+
+
+def test_long_texts_leave_no_larger_table_behind():
+    hashes = words.Words(pa.array(["word " * 300_000, "word"])).hashes()
+    assert len(hashes) == 300_001 and len(np.unique(hashes)) == 1
+    assert sum(table.nbytes for table in words._POWERS.values()) <= 1 << 24

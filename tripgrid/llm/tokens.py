@@ -18,7 +18,7 @@ from tripgrid.llm.words import Words, pieces
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _KEPT = 2_000_000  # units that a process remembers
-_PART = 1 << 21  # bytes encoded at once
+_PART = 1 << 19  # bytes encoded at once
 # Latin letters, digits, punctuation and plain white space: there the split is beyond doubt.
 _PLAIN = re.compile("[\t\n\r -~\xa1-ɏ]*", re.ASCII)
 
