@@ -335,3 +335,30 @@ def test_ids_are_stamped_on_stored_records(spark, landing):
     stamped = jobs.stamp_lineage(spark, root, files, raw, "i", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
     assert not stamped.isEmpty()
     assert all("/accepted-" in file for file in stamped.inputFiles())  # so nothing is parsed twice
+
+
+def test_records_are_bound_and_stamped_without_a_shuffle(spark, landing):
+    scan = jobs.scan_landing(spark, *landing)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many files
+    try:
+        plan = ingest.stamp_lineage(ingest.classify(scan.bound), "i", dt.datetime(2025, 1, 6), 0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_steps_without_work_between_them_are_published_together(spark, landing):
+    root, files = landing
+    store = TripStore(tempfile.mkdtemp(prefix="events-"))
+    requests = spark.createDataFrame([("i-bom", "a/bom.csv"), ("i-gone", "gone.csv")], "ingestion_id string, file_path string")
+    ingest_requests(spark, store, requests, root, files.select("file_path"), dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc))
+    told = {}
+    for event in sorted(step_events(spark, store).collect(), key=lambda e: e.position):
+        told.setdefault(event.ingestion_id, []).append((event.position, event.step))
+    begun = ["register_ingestion", "validate_csv"]
+    assert told["i-bom"] == list(enumerate([*begun, "load_raw", "load_raw", "run_staging", "run_marts", "finalize_ingestion_status"], 1))
+    assert told["i-gone"] == list(enumerate([*begun, "validate_csv", "finalize_ingestion_status"], 1))
+    # Every write names its files by an id of its own.
+    writes = {name.split("-", 2)[2].rsplit("-", 1)[0] for name in os.listdir(store.events) if name.startswith("part-")}
+    assert len(writes) == 5
