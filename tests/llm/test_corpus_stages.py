@@ -1,8 +1,11 @@
 """Stages of the training corpus on odd rows. All texts are made up for the tests."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tripgrid.llm.work import WorkTables
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _copies int, number int, key string"
 
@@ -46,3 +49,15 @@ def test_mix_stage_repeats_rows_of_one_id_separately(spark):
 def test_stages_take_empty_tables(spark, stage):
     docs = _rows(spark, [(1, "x", "a")]).where("doc_id = 2")
     assert stage(spark, docs, "").count() == 0
+
+
+def test_python_workers_get_long_texts_in_small_batches(spark):
+    docs = spark.range(300, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"))
+    WorkTables(spark, "batches")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = [r["size"] for r in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
