@@ -362,3 +362,18 @@ def test_steps_without_work_between_them_are_published_together(spark, landing):
     # Every write names its files by an id of its own.
     writes = {name.split("-", 2)[2].rsplit("-", 1)[0] for name in os.listdir(store.events) if name.startswith("part-")}
     assert len(writes) == 5
+
+
+def _ingest_one(spark, landing) -> TripStore:
+    root, files = landing
+    store = TripStore(tempfile.mkdtemp(prefix="one-"))
+    requests = spark.createDataFrame([("i-bom", "a/bom.csv")], "ingestion_id string, file_path string")
+    (outcome,) = ingest_requests(spark, store, requests, root, files.select("file_path"), dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc)).collect()
+    assert outcome.rows_loaded == 1
+    return store
+
+
+def test_ingestion_keeps_no_second_copy_of_the_lines(spark, landing):
+    store = _ingest_one(spark, landing)
+    (run,) = os.listdir(store.path("_work"))
+    assert set(os.listdir(store.path(f"_work/{run}/scan"))) == {"lines", "blocks", "audit"}
