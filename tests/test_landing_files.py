@@ -8,6 +8,7 @@ import io
 import os
 import random
 import tempfile
+import threading
 from decimal import Decimal
 
 import pytest
@@ -377,3 +378,21 @@ def test_ingestion_keeps_no_second_copy_of_the_lines(spark, landing):
     store = _ingest_one(spark, landing)
     (run,) = os.listdir(store.path("_work"))
     assert set(os.listdir(store.path(f"_work/{run}/scan"))) == {"lines", "blocks", "audit"}
+
+
+def test_a_step_begins_while_its_start_is_published(spark, landing, monkeypatch):
+    begun, together = threading.Event(), []
+    publish, stage = ingestion._Progress.start_staging, ingestion.write_staged
+
+    def start_staging(progress):
+        together.append(begun.wait(30))
+        publish(progress)
+
+    def write_staged(*args):
+        begun.set()
+        return stage(*args)
+
+    monkeypatch.setattr(ingestion._Progress, "start_staging", start_staging)
+    monkeypatch.setattr(ingestion, "write_staged", write_staged)
+    _ingest_one(spark, landing)
+    assert together == [True]
